@@ -78,15 +78,20 @@ def prepare_run(
     label: str = "label_tec",
     phrase_text: str = "sentence",
     batch_size: int | None = 5000,
+    numbered: DataFrame | None = None,
 ) -> MatchRun:
-    """Validate the inputs, number the sentences and fit TF-IDF per batch."""
+    """Validate the inputs, number the sentences and fit TF-IDF per batch.
+
+    ``numbered`` may pass sentences already produced by ``segment_reports`` for these
+    reports, so that several runs over one collection number it once.
+    """
     require_columns(reports, [report_id, text], "reports")
     require_columns(phrases, [label, phrase_text], "phrases")
     if batch_size is not None and batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    sentences = assign_batches(
-        segment_reports(reports, report_order, report_id, text), batch_size
-    )
+    if numbered is None:
+        numbered = segment_reports(reports, report_order, report_id, text)
+    sentences = assign_batches(numbered, batch_size)
     prepared = prepare_phrases(phrases, phrase_order, label, phrase_text)
     fit = fit_tfidf(sentences.select("batch_id", "sentence_ord", "sentence"), prepared)
     return MatchRun(sentences, prepared, fit, batch_size)

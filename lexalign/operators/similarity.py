@@ -10,7 +10,7 @@ rarer terms alone.  Each candidate is then scored exactly on all shared terms.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Matches are kept at ``score >= threshold - SCORE_SLACK`` so that sums taken in another order
@@ -21,23 +21,6 @@ SCORE_SLACK = 1e-9
 PREFIX_MARGIN = 1e-6
 
 
-def vector_map(weights: DataFrame, key_cols: list[str], name: str) -> DataFrame:
-    """One row per vector: ``key_cols`` and a ``map<term, weight>`` column ``name``."""
-    return weights.groupBy(*key_cols).agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias(name)
-    )
-
-
-def dot(left: str, right: str) -> Column:
-    """Dot product of two ``map<term, weight>`` columns."""
-    return F.aggregate(
-        F.map_entries(left),
-        F.lit(0.0).cast("double"),
-        lambda acc, e: acc
-        + e["value"] * F.coalesce(F.try_element_at(F.col(right), e["key"]), F.lit(0.0)),
-    )
-
-
 def index_terms(
     weights: DataFrame, key_cols: list[str], threshold: float, order_col: str | None
 ) -> DataFrame:
@@ -57,6 +40,34 @@ def index_terms(
     ).where(F.col("_cum") >= F.lit(bound * bound)).drop("_cum")
 
 
+def score_candidates(
+    candidates: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
+    group_cols: list[str],
+    left_key: str,
+    right_key: str,
+) -> DataFrame:
+    """Exact cosine of given pairs: ``group_cols, left_key, right_key, cosine_score``.
+
+    Each candidate is expanded to the terms of its left vector (the short side) and joined to
+    the right vector's weights on (key, term); the products are summed per pair.  Pairs without
+    a shared term get no row.
+    """
+    return (
+        candidates.join(
+            left.select(*group_cols, left_key, "term", F.col("weight").alias("_lw")),
+            group_cols + [left_key],
+        )
+        .join(
+            right.select(*group_cols, right_key, "term", F.col("weight").alias("_rw")),
+            group_cols + [right_key, "term"],
+        )
+        .groupBy(*group_cols, left_key, right_key)
+        .agg(F.sum(F.col("_lw") * F.col("_rw")).alias("cosine_score"))
+    )
+
+
 def threshold_join(
     left: DataFrame,
     right: DataFrame,
@@ -65,32 +76,33 @@ def threshold_join(
     right_key: str,
     threshold: float,
     left_order: str | None = "df",
+    right_order: str | None = None,
 ) -> DataFrame:
     """All pairs (left row, right row) of the same group with cosine ``>= threshold``.
 
     ``left`` and ``right`` are long weight tables: ``group_cols``, their key, ``term``, ``weight``
-    (unit vectors); ``left`` may carry ``left_order`` to rank its terms from common to rare.
-    Returns ``group_cols, left_key, right_key, cosine_score``.  ``threshold`` must be above 0:
-    pairs without a shared term all score 0.
+    (unit vectors).  ``left_order`` ranks the left terms from common to rare (descending).  If
+    ``right_order`` is given too, both sides drop their prefixes; the two orders must then be
+    the same global order (for example document frequency in one shared corpus).  Returns
+    ``group_cols, left_key, right_key, cosine_score``.  ``threshold`` must be above 0: pairs
+    without a shared term all score 0.
     """
     if threshold <= 0:
         raise ValueError("threshold_join needs a threshold above 0")
     probe = index_terms(left, group_cols + [left_key], threshold, left_order).select(
         *group_cols, left_key, "term"
     )
+    if right_order is not None:
+        build = index_terms(right, group_cols + [right_key], threshold, right_order)
+    else:
+        build = right
     candidates = (
-        right.select(*group_cols, right_key, "term")
+        build.select(*group_cols, right_key, "term")
         .join(probe, group_cols + ["term"])
         .select(*group_cols, left_key, right_key)
         .distinct()
     )
-    left_vec = vector_map(left, group_cols + [left_key], "_lv")
-    right_vec = vector_map(right, group_cols + [right_key], "_rv")
-    scored = (
-        candidates.join(left_vec, group_cols + [left_key])
-        .join(right_vec, group_cols + [right_key])
-        .select(*group_cols, left_key, right_key, dot("_lv", "_rv").alias("cosine_score"))
-    )
+    scored = score_candidates(candidates, left, right, group_cols, left_key, right_key)
     return scored.where(F.col("cosine_score") >= F.lit(threshold - SCORE_SLACK))
 
 

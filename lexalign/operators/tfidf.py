@@ -226,3 +226,30 @@ def full_phrase_weights(fit: TfidfFit) -> DataFrame:
         "term",
         (v / F.sqrt(F.sum(v * v).over(per_phrase))).alias("weight"),
     )
+
+
+def fit_single_corpus(docs: DataFrame, key_cols: list[str], text_col: str) -> DataFrame:
+    """TF-IDF over one corpus of all rows of ``docs`` (``text_col`` already lowercased).
+
+    ``n`` counts every row, rows without terms included.  Returns ``key_cols, term, tf, df,
+    weight`` with unit-length rows.  A very common term is one hot key of the join to its
+    document frequency; adaptive execution splits that partition of the term rows.
+    """
+    n = docs.count()
+    tf = term_counts(docs, key_cols, text_col)
+    dfs = tf.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
+    v = F.col("tf") * idf_expr(F.lit(n).cast("double"), F.col("df"))
+    per_row = Window.partitionBy(*key_cols)
+    return (
+        tf.join(dfs, "term")
+        .withColumn("_v", v)
+        .select(
+            *key_cols,
+            "term",
+            "tf",
+            "df",
+            (F.col("_v") / F.sqrt(F.sum(F.col("_v") * F.col("_v")).over(per_row))).alias(
+                "weight"
+            ),
+        )
+    )

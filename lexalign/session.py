@@ -52,3 +52,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path under the shared checkpoint folder, for a job's own output."""
+    import uuid
+
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/lexalign-{name}-{uuid.uuid4().hex}"
