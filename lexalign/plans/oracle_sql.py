@@ -372,3 +372,16 @@ FROM events WHERE op IN ('insert', 'update', 'replace') AND text IS NOT NULL GRO
 STREAMED_STATE_SQL = MERGED_STATE_SQL
 
 SAMPLE_MATCHES_TWICE_SQL = f"SELECT * FROM ({BATCHED_MATCHES_SQL}) UNION ALL SELECT * FROM ({BATCHED_MATCHES_SQL})"
+
+
+def _as_exported(col: str) -> str:
+    return f"replace(replace({col}, chr(10), ' '), chr(92), chr(92) || chr(92)) AS {col}"
+
+
+# The batched matches as the file chain produces them: report text went through the exported
+# file, where line feeds became spaces and each backslash was written twice.
+EXPORTED_COLLECTION_MATCHES_SQL = f"""
+SELECT label_tec, original_phrase, {_as_exported('before')}, {_as_exported('matching_report_sentence')},
+       {_as_exported('after')}, report_id, rank, cosine_score
+FROM ({BATCHED_MATCHES_SQL})
+"""
