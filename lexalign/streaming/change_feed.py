@@ -160,6 +160,7 @@ def _state_rows(events: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("published_at"),
         "event_time",
         "change_id",
+        "arrival_time",
         "op",
     )
 
@@ -168,14 +169,17 @@ def merge_state(rows: DataFrame) -> DataFrame:
     """Keep per document the row with the greatest (event_time, change_id).
 
     Seed rows carry null keys and so lose to any event; ``published_at`` comes from the seed.
-    The merge is idempotent and independent of arrival order, which makes replays harmless.
+    Deliveries of one event tie on that key; the earliest arrival wins, whether the copies come
+    in one micro-batch or in different ones.  The merge is idempotent and independent of
+    arrival order, which makes replays and repeated deliveries harmless.
     """
     key = F.struct(
         F.coalesce("event_time", F.lit("0001-01-01 00:00:00").cast("timestamp")),
         F.coalesce("change_id", F.lit(-(2**62)).cast("bigint")),
+        F.coalesce(-F.unix_micros("arrival_time"), F.lit(-(2**62)).cast("bigint")),
     )
     latest = rows.groupBy("report_oid").agg(
-        F.max_by(F.struct(*STATE_FIELDS, "event_time", "change_id", "op"), key).alias("_s"),
+        F.max_by(F.struct(*STATE_FIELDS, "event_time", "change_id", "arrival_time", "op"), key).alias("_s"),
         F.max("published_at").alias("published_at"),
     )
     return latest.select(
@@ -184,6 +188,7 @@ def merge_state(rows: DataFrame) -> DataFrame:
         "published_at",
         F.col("_s.event_time").alias("event_time"),
         F.col("_s.change_id").alias("change_id"),
+        F.col("_s.arrival_time").alias("arrival_time"),
         F.col("_s.op").alias("op"),
     )
 
@@ -196,6 +201,7 @@ def seed_target(reports: DataFrame, target: str) -> None:
         F.col("_start.published_at").alias("published_at"),
         F.lit(None).cast("timestamp").alias("event_time"),
         F.lit(None).cast("bigint").alias("change_id"),
+        F.lit(None).cast("timestamp").alias("arrival_time"),
         F.lit(None).cast("string").alias("op"),
     )
     start.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(target)
@@ -225,8 +231,13 @@ def upsert_batch(target: str):
 
 
 def start_upserts(spark: SparkSession, source: str, checkpoint: str, target: str, max_files: int | None = None) -> StreamingQuery:
-    """Apply the change stream to the target table continuously (seed it first)."""
-    stream = read_changes_stream(spark, source, max_files).dropDuplicates(["change_id"])
+    """Apply the change stream to the target table continuously (seed it first).
+
+    Repeated deliveries need no streaming de-duplication state: the merge keeps the earliest
+    arrival of an event, so a copy delivered again, in the same micro-batch or after a
+    restart, leaves the target unchanged.
+    """
+    stream = read_changes_stream(spark, source, max_files)
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(upsert_batch(target))
