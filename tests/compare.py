@@ -49,6 +49,9 @@ def assert_same(spark_df, con, sql: str) -> None:
     got = rows_of_spark(spark_df)
     want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
-    missing = [r for r in want if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(want)][:3]
+    if got == want:
+        return
+    got_set, want_set = set(got), set(want)
+    missing = [r for r in want if r not in got_set][:3]
+    extra = [r for r in got if r not in want_set][:3]
     assert got == want, f"missing {missing!r:.600} extra {extra!r:.600}"
