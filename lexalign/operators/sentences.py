@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexalign.functions.text import segment_text
 from lexalign.operators.ordinal import exclusive_running_sum
+from lexalign.session import reliable_checkpoint
 
 SENTENCE_COLUMNS = ["sentence_ord", "export_pos", "position", "report_id", "sentence"]
 
@@ -32,7 +33,8 @@ def segment_reports(
     within the report), ``report_id`` and ``sentence``.
 
     Numbering is a prefix sum of per-report sentence counts, computed by range rather than in
-    one task, so it scales with the number of reports.
+    one task, so it scales with the number of reports.  The result is checkpointed: it is read
+    by several later steps and its numbers must not change if a task is rerun.
     """
     require_columns(reports, [id_col, text_col], "reports")
     split = reports.where(F.col(text_col).isNotNull()).select(
@@ -44,7 +46,7 @@ def segment_reports(
     starts = exclusive_running_sum(counts, ["export_pos"], "_n", "_first_ord").select(
         "export_pos", "_first_ord"
     )
-    return split.join(starts, "export_pos").select(
+    numbered = split.join(starts, "export_pos").select(
         "export_pos",
         "report_id",
         "_first_ord",
@@ -56,6 +58,9 @@ def segment_reports(
         "report_id",
         "sentence",
     )
+    # The sentence table feeds the term counts, the context windows and the match rows.
+    # Materialising it once keeps the text from being scanned and split again for each.
+    return reliable_checkpoint(numbered)
 
 
 def assign_batches(sentences: DataFrame, batch_size: int | None) -> DataFrame:
