@@ -385,3 +385,69 @@ SELECT label_tec, original_phrase, {_as_exported('before')}, {_as_exported('matc
        {_as_exported('after')}, report_id, rank, cosine_score
 FROM ({BATCHED_MATCHES_SQL})
 """
+
+# The best phrase of each matched sentence: highest score, ties within 1e-9 to the smallest row.
+BEST_LABEL_SQL = f"""
+WITH keyed AS ({KEYED_MATCHES_SQL}),
+tops AS (SELECT sentence_ord, max(cosine_score) AS top, count(DISTINCT label_tec) AS n_labels
+         FROM keyed GROUP BY sentence_ord),
+best AS (SELECT k.sentence_ord, min(k.phrase_row) AS best_phrase_row, any_value(t.n_labels) AS n_labels
+         FROM keyed k JOIN tops t USING (sentence_ord)
+         WHERE k.cosine_score >= t.top - 1e-9 GROUP BY k.sentence_ord)
+SELECT b.sentence_ord, k.report_id, b.best_phrase_row, k.label_tec AS best_label,
+       k.cosine_score AS best_score, CAST(b.n_labels AS BIGINT) AS n_labels
+FROM best b JOIN keyed k ON k.sentence_ord = b.sentence_ord AND k.phrase_row = b.best_phrase_row
+"""
+
+# The five highest-scoring sentences of each phrase among its non-zero batch scores.
+TOP_SENTENCES_SQL = f"""
+WITH {batched_scores_ctes(BATCH)},
+ranked AS (
+    SELECT phrase_row, sentence_ord, cosine_score,
+           row_number() OVER (PARTITION BY phrase_row ORDER BY round(cosine_score, 9) DESC, sentence_ord) AS position
+    FROM scores WHERE cosine_score > 0
+)
+SELECT r.phrase_row, CAST(r.position AS BIGINT) AS position, r.sentence_ord, s.report_id, r.cosine_score
+FROM ranked r JOIN sentences s USING (sentence_ord) WHERE r.position <= 5
+"""
+
+
+def _whole_text_weights(docs: str) -> str:
+    """CTEs ending in ``w(side, row_id, term, w)``: one TF-IDF corpus over ``docs(side, row_id, doc)``."""
+    return f"""
+docs AS ({docs}),
+n_docs AS (SELECT count(*) AS n FROM docs),
+tf AS (SELECT side, row_id, term, count(*) AS tf
+       FROM (SELECT side, row_id, unnest({terms_sql('doc')}) AS term FROM docs) GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+raw AS (SELECT t.side, t.row_id, t.term, t.tf * (ln((1 + n_docs.n) / (1 + d.df)) + 1) AS v
+        FROM tf t JOIN df d USING (term), n_docs),
+w AS (SELECT side, row_id, term, v / sqrt(sum(v * v) OVER (PARTITION BY side, row_id)) AS w FROM raw)"""
+
+
+# Pairs of whole reports with cosine >= 0.9 in one corpus of all report rows.
+REPORT_PAIRS_SQL = f"""
+WITH {_whole_text_weights(f"SELECT 0 AS side, export_pos AS row_id, {normalize_sql('text')} AS doc FROM threat_reports WHERE text IS NOT NULL")},
+pairs AS (
+    SELECT a.row_id AS left_pos, b.row_id AS right_pos, sum(a.w * b.w) AS cosine_score
+    FROM w a JOIN w b ON a.term = b.term AND a.row_id < b.row_id GROUP BY ALL
+)
+SELECT p.left_pos, p.right_pos, l.report_oid AS left_oid, r.report_oid AS right_oid, p.cosine_score
+FROM pairs p JOIN threat_reports l ON l.export_pos = p.left_pos JOIN threat_reports r ON r.export_pos = p.right_pos
+WHERE p.cosine_score >= 0.9 - 1e-9
+"""
+
+# Whole reports against phrases with cosine >= 0.3 in one corpus of reports and phrases.
+REPORT_PHRASE_PAIRS_SQL = f"""
+WITH {_whole_text_weights(
+    f"SELECT 0 AS side, export_pos AS row_id, {normalize_sql('text')} AS doc FROM threat_reports WHERE text IS NOT NULL "
+    f"UNION ALL SELECT 1 AS side, phrase_row AS row_id, {lower_sql('sentence')} AS doc FROM attack_phrases WHERE sentence IS NOT NULL"
+)},
+pairs AS (
+    SELECT r.row_id AS export_pos, p.row_id AS phrase_row, sum(r.w * p.w) AS cosine_score
+    FROM w r JOIN w p ON r.term = p.term AND r.side = 0 AND p.side = 1 GROUP BY ALL
+)
+SELECT x.export_pos, t.report_oid, x.phrase_row, a.label_tec, x.cosine_score
+FROM pairs x JOIN threat_reports t USING (export_pos) JOIN attack_phrases a USING (phrase_row)
+WHERE x.cosine_score >= 0.3 - 1e-9
+"""
