@@ -451,3 +451,27 @@ SELECT x.export_pos, t.report_oid, x.phrase_row, a.label_tec, x.cosine_score
 FROM pairs x JOIN threat_reports t USING (export_pos) JOIN attack_phrases a USING (phrase_row)
 WHERE x.cosine_score >= 0.3 - 1e-9
 """
+
+# Near-identical phrases (cosine >= 0.9 over a corpus of all phrases) whose labels differ.
+CONFLICTING_PHRASES_SQL = f"""
+WITH {_whole_text_weights(f"SELECT 1 AS side, phrase_row AS row_id, {lower_sql('sentence')} AS doc FROM attack_phrases WHERE sentence IS NOT NULL")},
+pairs AS (
+    SELECT a.row_id AS phrase_row_a, b.row_id AS phrase_row_b, sum(a.w * b.w) AS cosine_score
+    FROM w a JOIN w b ON a.term = b.term AND a.row_id < b.row_id GROUP BY ALL
+)
+SELECT p.phrase_row_a, p.phrase_row_b, a.label_tec AS label_a, b.label_tec AS label_b, p.cosine_score
+FROM pairs p JOIN attack_phrases a ON a.phrase_row = p.phrase_row_a JOIN attack_phrases b ON b.phrase_row = p.phrase_row_b
+WHERE p.cosine_score >= 0.9 - 1e-9 AND a.label_tec IS NOT NULL AND b.label_tec IS NOT NULL
+  AND upper(trim(a.label_tec, {WHITESPACE_SQL})) <> upper(trim(b.label_tec, {WHITESPACE_SQL}))
+"""
+
+# Pairs whose match at 0.7 differs between batch IDF (batches of 5000) and one corpus IDF.
+IDF_SCOPE_CHANGES_SQL = f"""
+SELECT phrase_row, sentence_ord, coalesce(b.cosine_score, 0.0) AS score_batched,
+       coalesce(c.cosine_score, 0.0) AS score_corpus,
+       coalesce(b.cosine_score, 0.0) >= 0.7 - 1e-9 AS matched_batched
+FROM (WITH {batched_scores_ctes(BATCH)} SELECT phrase_row, sentence_ord, cosine_score FROM scores) b
+FULL OUTER JOIN (WITH {batched_scores_ctes('0')} SELECT phrase_row, sentence_ord, cosine_score FROM scores) c
+USING (phrase_row, sentence_ord)
+WHERE (coalesce(b.cosine_score, 0.0) >= 0.7 - 1e-9) <> (coalesce(c.cosine_score, 0.0) >= 0.7 - 1e-9)
+"""
