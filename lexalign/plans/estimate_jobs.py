@@ -27,9 +27,14 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_terms_per_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct terms per publisher (about 1% error), with exact row counts."""
     r = tables.reports(spark, data_dir)
-    terms = r.select("publisher", "export_pos", F.explode_outer(extract_terms(F.lower("text"))).alias("term"))
+    terms = r.select(
+        "publisher", F.posexplode_outer(extract_terms(F.lower("text"))).alias("_pos", "term")
+    )
+    # Each row yields position 0 once, or one null position when it has no terms, so rows are
+    # counted from the exploded stream without a distinct count over it.
+    first_of_row = F.col("_pos").isNull() | (F.col("_pos") == 0)
     return terms.groupBy("publisher").agg(
-        F.countDistinct("export_pos").cast("bigint").alias("n_rows"),
+        F.sum(F.when(first_of_row, 1).otherwise(0)).cast("bigint").alias("n_rows"),
         F.approx_count_distinct("term", DISTINCT_RSD).cast("bigint").alias("distinct_terms_est"),
     )
 
