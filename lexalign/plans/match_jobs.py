@@ -303,3 +303,23 @@ def batch_size_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("matched_batched", F.col("score_batched") >= cut)
     )
     return both.where(F.col("matched_batched") != (F.col("score_corpus") >= cut))
+
+
+def technique_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batched matches per technique label and publication year of the matched report row.
+
+    Shows which techniques rise or fall over time.  ``year`` is null for reports without a
+    publication time.  Only the two columns needed are read from the report table.
+    """
+    matches = keyed_matches(spark, data_dir).select("label_tec", "export_pos")
+    years = tables.reports(spark, data_dir).select(
+        "export_pos", F.year("published_at").cast("bigint").alias("year")
+    )
+    return (
+        matches.join(years, "export_pos")
+        .groupBy("label_tec", "year")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_matches"),
+            F.countDistinct("export_pos").cast("bigint").alias("n_reports"),
+        )
+    )

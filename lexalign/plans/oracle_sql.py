@@ -475,3 +475,11 @@ FULL OUTER JOIN (WITH {batched_scores_ctes('0')} SELECT phrase_row, sentence_ord
 USING (phrase_row, sentence_ord)
 WHERE (coalesce(b.cosine_score, 0.0) >= 0.7 - 1e-9) <> (coalesce(c.cosine_score, 0.0) >= 0.7 - 1e-9)
 """
+
+# Batched matches per technique label and publication year of the matched report row.
+TECHNIQUE_YEARS_SQL = f"""
+SELECT k.label_tec, CAST(year(t.published_at) AS BIGINT) AS year, count(*) AS n_matches,
+       count(DISTINCT k.export_pos) AS n_reports
+FROM ({KEYED_MATCHES_SQL}) k JOIN threat_reports t USING (export_pos)
+GROUP BY 1, 2
+"""
