@@ -50,6 +50,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def spread_for_cpu_work(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its scan gives fewer partitions than that.
+
+    Shingling and hashing whole report texts is CPU-bound per row.  A large table scans into
+    many splits and is left alone; a table stored as one or a few files would otherwise run
+    that work in one or a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
