@@ -1,9 +1,13 @@
-"""Connected components of an edge table by iterated minimum-label propagation.
+"""Connected components of an edge table by alternating large-star and small-star rounds.
 
-Each round sends every node's label to its neighbours and keeps the least label seen, as a
-join and a ``groupBy``; rounds stop when no label changes.  The number of rounds is the
-longest shortest path in a component, which is small for near-duplicate graphs.  Labels are
-checkpointed every round so the lineage stays one round deep.
+Each round is a few joins and ``groupBy`` aggregations (Kiveris, Lattanzi, Mirrokni, Rastogi
+and Vassilvitskii, "Connected Components in MapReduce and Beyond", SoCC 2014).  A large-star
+step links every neighbour larger than a node to the least node of its neighbourhood; a
+small-star step links a node and its smaller neighbours to the least of them.  The edges
+converge to one star per component, centred on its least node, in a number of rounds that
+grows with the logarithm of the node count rather than with the graph's diameter, so a long
+chain of near-duplicates converges as fast as a clique.  Edges are checkpointed every round
+so the lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -13,36 +17,57 @@ from pyspark.sql import functions as F
 
 from lexalign.session import reliable_checkpoint
 
-MAX_ROUNDS = 100
+MAX_ROUNDS = 200
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """``(v, m(u))`` for every neighbour ``v > u`` of every node ``u``; m = least of N(u) and u."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_m"))
+    return (
+        both.join(least, "src")
+        .where(F.col("dst") > F.col("src"))
+        .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node ``u`` and its smaller neighbours all linked to the least of them."""
+    oriented = edges.select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
+    ).where(F.col("u") != F.col("v"))
+    least = oriented.groupBy("u").agg(F.min("v").alias("_m"))
+    spokes = (
+        oriented.join(least, "u")
+        .where(F.col("v") != F.col("_m"))
+        .select(F.col("v").alias("src"), F.col("_m").alias("dst"))
+    )
+    return spokes.unionByName(least.select(F.col("u").alias("src"), F.col("_m").alias("dst"))).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes`` (``id``) and undirected ``edges`` (``src``, ``dst``) to ``id, component``.
 
-    ``component`` is the least ``id`` of the node's component.
+    ``component`` is the least ``id`` of the node's component.  Every edge end must be a node.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    both = reliable_checkpoint(both)
-    labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("component")).distinct())
+    current = reliable_checkpoint(
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
     for _ in range(MAX_ROUNDS):
-        sent = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "component"
-        )
-        updated = (
-            labels.unionByName(sent)
-            .groupBy("id")
-            .agg(F.min("component").alias("component"))
-        )
-        updated = reliable_checkpoint(updated)
-        changed = (
-            updated.join(labels.withColumnRenamed("component", "_old"), "id")
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
+        nxt = reliable_checkpoint(_small_star(_large_star(current)))
+        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        current = nxt
         if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+            break
+    else:
+        raise RuntimeError("connected components did not converge")
+    # At convergence every non-centre node has one edge, to its component's least node.
+    return (
+        nodes.select("id")
+        .distinct()
+        .join(current.withColumnRenamed("src", "id"), "id", "left")
+        .select("id", F.coalesce(F.col("dst"), F.col("id")).alias("component"))
+    )
