@@ -145,12 +145,15 @@ def start_publisher_term_counts(
 
 # The upsert target: one row per document, deleted documents kept as tombstones so that an
 # older event arriving later cannot bring them back.
+# Default bucket count of the upsert target.  A micro-batch rewrites only the buckets it
+# touches; for a large collection pass more buckets (the same number to seeding and upserts),
+# so that each bucket stays a few hundred megabytes.
 TARGET_BUCKETS = 16
 STATE_FIELDS = ch.DOC_FIELDS
 
 
-def _bucket(col: str = "report_oid") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(TARGET_BUCKETS)).cast("int")
+def _bucket(buckets: int = TARGET_BUCKETS, col: str = "report_oid") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def _state_rows(events: DataFrame) -> DataFrame:
@@ -193,7 +196,7 @@ def merge_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def seed_target(reports: DataFrame, target: str) -> None:
+def seed_target(reports: DataFrame, target: str, buckets: int = TARGET_BUCKETS) -> None:
     """Create the upsert target from the dump: each document's row with the greatest export_pos."""
     start = ch.dump_start_state(reports).select(
         "report_oid",
@@ -204,10 +207,10 @@ def seed_target(reports: DataFrame, target: str) -> None:
         F.lit(None).cast("timestamp").alias("arrival_time"),
         F.lit(None).cast("string").alias("op"),
     )
-    start.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(target)
+    start.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(target)
 
 
-def upsert_batch(target: str):
+def upsert_batch(target: str, buckets: int = TARGET_BUCKETS):
     """A ``foreachBatch`` function that merges a micro-batch of events into the target.
 
     Only the buckets the batch touches are read, merged and replaced.
@@ -215,14 +218,14 @@ def upsert_batch(target: str):
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        events = _state_rows(batch).withColumn("bucket", _bucket())
-        # Bucket numbers are a bounded set (at most TARGET_BUCKETS values).
+        events = _state_rows(batch).withColumn("bucket", _bucket(buckets))
+        # Bucket numbers are a bounded set (at most ``buckets`` values).
         touched = [r[0] for r in events.select("bucket").distinct().collect()]
         if not touched:
             return
         current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
         merged = merge_state(current.drop("bucket").unionByName(events.drop("bucket")))
-        merged = reliable_checkpoint(merged.withColumn("bucket", _bucket()))
+        merged = reliable_checkpoint(merged.withColumn("bucket", _bucket(buckets)))
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket"
         ).parquet(target)
@@ -230,7 +233,14 @@ def upsert_batch(target: str):
     return apply
 
 
-def start_upserts(spark: SparkSession, source: str, checkpoint: str, target: str, max_files: int | None = None) -> StreamingQuery:
+def start_upserts(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    target: str,
+    max_files: int | None = None,
+    buckets: int = TARGET_BUCKETS,
+) -> StreamingQuery:
     """Apply the change stream to the target table continuously (seed it first).
 
     Repeated deliveries need no streaming de-duplication state: the merge keeps the earliest
@@ -240,7 +250,7 @@ def start_upserts(spark: SparkSession, source: str, checkpoint: str, target: str
     stream = read_changes_stream(spark, source, max_files)
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_batch(target))
+        .foreachBatch(upsert_batch(target, buckets))
         .trigger(availableNow=True)
         .start()
     )
