@@ -100,6 +100,13 @@ def match_phrases_by_phrase_set(spark: SparkSession, data_dir: str) -> DataFrame
             .withColumn("phrase_set", F.lit(name))
             .select(*MATCH_COLUMNS, "phrase_set", "phrase_row", "sentence_ord")
         )
+    if not parts:
+        # No phrase set: the same columns, no rows.
+        run = prepare_run(reports, phrases.where(F.lit(False)), batch_size=BATCH_SIZE, numbered=numbered)
+        empty = assemble_matches(run, score_pairs(run, THRESHOLD), CONTEXT_WIDTH, "batch", True)
+        return empty.withColumn("phrase_set", F.lit(None).cast("string")).select(
+            *MATCH_COLUMNS, "phrase_set", "phrase_row", "sentence_ord"
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

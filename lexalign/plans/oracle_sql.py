@@ -483,3 +483,17 @@ SELECT k.label_tec, CAST(year(t.published_at) AS BIGINT) AS year, count(*) AS n_
 FROM ({KEYED_MATCHES_SQL}) k JOIN threat_reports t USING (export_pos)
 GROUP BY 1, 2
 """
+
+
+def _matches_of_phrase_set(name: str) -> str:
+    return KEYED_MATCHES_SQL.replace(
+        "FROM attack_phrases WHERE sentence IS NOT NULL",
+        f"FROM attack_phrases WHERE sentence IS NOT NULL AND phrase_set = '{name}'",
+    )
+
+
+# The batched match run per phrase set, each set its own corpus and IDF.
+PHRASE_SET_MATCHES_SQL = " UNION ALL ".join(
+    f"SELECT {MATCH_COLUMNS}, '{name}' AS phrase_set, phrase_row, sentence_ord FROM ({_matches_of_phrase_set(name)})"
+    for name in ("primary", "secondary")
+)
