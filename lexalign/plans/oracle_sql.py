@@ -497,3 +497,22 @@ PHRASE_SET_MATCHES_SQL = " UNION ALL ".join(
     f"SELECT {MATCH_COLUMNS}, '{name}' AS phrase_set, phrase_row, sentence_ord FROM ({_matches_of_phrase_set(name)})"
     for name in ("primary", "secondary")
 )
+
+# The batched match over the documents whose last applied change set them (insert, update or
+# replace), read in the order of that event; export_pos has no meaning there and is null.
+CHANGED_DOCUMENTS = f"""(
+    WITH {CHANGE_EVENTS_CTE},
+    last_event AS (
+        SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_oid ORDER BY event_time DESC, change_id DESC) AS rn
+                       FROM events) WHERE rn = 1
+    )
+    SELECT row_number() OVER (ORDER BY event_time, change_id) AS export_pos, report_oid, text
+    FROM last_event WHERE op IN ('insert', 'update', 'replace')
+)"""
+REMATCHED_SQL = (
+    "SELECT * REPLACE (CAST(NULL AS BIGINT) AS export_pos) FROM ("
+    + KEYED_MATCHES_SQL.replace(
+        "FROM threat_reports WHERE text IS NOT NULL", f"FROM {CHANGED_DOCUMENTS} WHERE text IS NOT NULL"
+    )
+    + ")"
+)
