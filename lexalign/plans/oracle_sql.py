@@ -516,3 +516,15 @@ REMATCHED_SQL = (
     )
     + ")"
 )
+
+# Word and punctuation tokens of every sentence.  The white space class is spelled out as the
+# six characters that Spark's regular expressions treat as white space.
+WORD_TOKENS_SQL = f"""
+WITH {SENTENCES_CTE},
+toks AS (
+    SELECT sentence_ord,
+           regexp_extract_all(sentence, '[\\p{{L}}\\p{{N}}_]+(?:[-.''][\\p{{L}}\\p{{N}}_]+)*|\\.\\.\\.|[^\\t\\n\\x0B\\f\\r \\p{{L}}\\p{{N}}_]') AS t
+    FROM sentences
+)
+SELECT sentence_ord, CAST(i AS BIGINT) AS token_pos, t[i + 1] AS token FROM toks, range(len(t)) AS r(i)
+"""
