@@ -337,26 +337,6 @@ SELECT file_id, path, length, reason FROM (
     FROM report_files) WHERE reason IS NOT NULL
 """
 
-SCANNED_REPORT_FILE_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY export_pos) - 1 AS BIGINT) AS file_pos, report_oid AS _id,
-       CASE WHEN text = chr(0) THEN NULL ELSE text END AS text,
-       CASE WHEN url = chr(0) THEN NULL ELSE url END AS url
-FROM threat_reports
-"""
-
-SCANNED_PHRASE_FILE_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY phrase_row) - 1 AS BIGINT) AS phrase_id,
-       CASE WHEN label_tec = chr(0) THEN NULL ELSE label_tec END AS label_tec,
-       CASE WHEN sentence = chr(0) THEN NULL ELSE sentence END AS sentence, phrase_set, split
-FROM attack_phrases
-"""
-
-DOCUMENT_DUMP_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY export_pos) - 1 AS BIGINT) AS line_pos, report_oid AS _id,
-       text, hashes, ip_addrs, domains, url
-FROM threat_reports
-"""
-
 HOURLY_CHANGES_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, event_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start, op,
        count(DISTINCT change_id) AS n_events, count(DISTINCT report_oid) AS n_reports
@@ -369,8 +349,6 @@ SELECT publisher, count(*) AS n_events, CAST(sum(len({terms_sql(lower_sql('text'
 FROM events WHERE op IN ('insert', 'update', 'replace') AND text IS NOT NULL GROUP BY publisher
 """
 
-STREAMED_STATE_SQL = MERGED_STATE_SQL
-
 SAMPLE_MATCHES_TWICE_SQL = f"SELECT * FROM ({BATCHED_MATCHES_SQL}) UNION ALL SELECT * FROM ({BATCHED_MATCHES_SQL})"
 
 
