@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from lexalign.session import reliable_checkpoint
 
-MAX_ROUNDS = 200
-
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """``(v, m(u))`` for every neighbour ``v > u`` of every node ``u``; m = least of N(u) and u."""
@@ -46,6 +44,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(least.select(F.col("u").alias("src"), F.col("_m").alias("dst"))).distinct()
 
 
+def _signature(edges: DataFrame) -> tuple[int, int | None, int | None]:
+    """Equal for equal edge sets; different ones agree with a chance of about 2**-128."""
+    row = edges.agg(
+        F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64("dst", "src", F.lit(1)))
+    ).first()
+    return tuple(row)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes`` (``id``) and undirected ``edges`` (``src``, ``dst``) to ``id, component``.
 
@@ -56,14 +62,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
-    for _ in range(MAX_ROUNDS):
-        nxt = reliable_checkpoint(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+    seen = _signature(current)
+    while True:
+        current = reliable_checkpoint(_small_star(_large_star(current)))
+        before, seen = seen, _signature(current)
+        if seen == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # At convergence every non-centre node has one edge, to its component's least node.
     return (
         nodes.select("id")
