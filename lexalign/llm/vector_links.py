@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexalign.llm.grouping import least_linked
 from lexalign.operators.graph import connected_components
 from lexalign.session import reliable_checkpoint
 
@@ -116,16 +117,7 @@ def _compare(batches: Iterator[pd.DataFrame], width: int, threshold: float) -> I
             every, at = np.unique(np.concatenate([ids[0][i], ids[1][j]]), return_inverse=True)
             x, y = at[: len(i)], at[len(i) :]
             links = np.bincount(x, copies[1][j], len(every)) + np.bincount(y, copies[0][i], len(every))
-            group = np.arange(len(every))
-            while True:
-                least = np.minimum(group[x], group[y])
-                new = group.copy()
-                np.minimum.at(new, x, least)
-                np.minimum.at(new, y, least)
-                new = new[new]
-                if (new == group).all():
-                    break
-                group = new
+            group = least_linked(x, y, len(every))
             yield pd.DataFrame({"no": every, "near": every[group], "links": links.astype("int64")})
 
 
