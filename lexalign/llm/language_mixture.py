@@ -136,6 +136,18 @@ def identify(docs: DataFrame, languages: list[str], model: np.ndarray, keep: lis
     return out.select("row.*", "lang_pred", "score", "lang_shares")
 
 
+def with_a_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that have no language: no text, or no letter in it.
+
+    Where no document is labelled nothing can be told, and all stay.
+    """
+    languages, model = train(docs)
+    if not languages:
+        return docs
+    rows = docs.select(F.struct("*").alias("whole_row"), "text")
+    return identify(rows, languages, model, ["whole_row"]).where(F.col("lang_pred") != UNDETERMINED).select("whole_row.*")
+
+
 def is_held_out(folds: int) -> Column:
     """Whether a document belongs to the fold that nothing is learned from."""
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == 0, F.lit(False))

@@ -93,28 +93,37 @@ def mix(docs: DataFrame, keep: list[str], weights: tuple[float, ...] = WEIGHTS,
     spark = docs.sparkSession
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52))
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    sized = reliable_checkpoint(
-        docs.select(F.struct(*keep).alias("row"), F.col("source").alias("name"), size.alias("size"), ((chance + 0.5) / (1 << 52)).alias("u"))
-    )
-    sizes = [(r["name"], r["n"]) for r in sized.groupBy("name").agg(F.sum("size").alias("n")).collect()]
+    sized = [F.col("source").alias("name"), size.alias("size"), ((chance + 0.5) / (1 << 52)).alias("u")]
+    measured = reliable_checkpoint(docs.select(*sized))
+    sizes = [(r["name"], r["n"]) for r in measured.groupBy("name").agg(F.sum("size").alias("n")).collect()]
     plan, rows, gaps = targets(sizes, weights, max_repeats), [], {}
     for place, (name, total, target) in enumerate(plan):
         whole = int(target / total + 1e-9) if total else 0
         gaps[place] = round(target - whole * total)
         rows.append((place, name, total, target, whole, gaps[place] / total if total else 0.0))
-    sources = spark.createDataFrame(rows, "place int, name string, source_size long, target double, whole int, chance double")
+    sources = F.broadcast(spark.createDataFrame(rows, "place int, name string, source_size long, target double, whole int, chance double"))
     odds = F.col("u") * (1 - F.col("chance")) / ((1 - F.col("u")) * F.col("chance"))
-    ranked = sized.join(F.broadcast(sources), sized["name"].eqNullSafe(sources["name"])).withColumn(
-        "rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0)
-    )
+
+    def ranked(some: DataFrame) -> DataFrame:
+        rank = F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0)
+        return some.join(sources, some["name"].eqNullSafe(sources["name"])).withColumn("rank", rank)
+
+    ranks = ranked(measured).select("place", "size", "rank")
     passes: dict[int, list[tuple[int, float]]] = {place: [] for place in gaps}
     for _ in range(PASSES):
-        for place, (rank, words) in _last_ranks(ranked.select("place", "size", "rank"), gaps, passes).items():
+        for place, (rank, words) in _last_ranks(ranks, gaps, passes).items():
             passes[place].append((gaps[place], rank))
             gaps[place] -= words
     extra = spark.createDataFrame(list(passes.items()), "place int, passes array<struct<gap:long,rank:double>>")
     copies = F.col("whole") + F.when(_taken("passes"), 1).otherwise(0)
-    return ranked.join(F.broadcast(extra), "place").select("row.*", "size", "source_size", "target", copies.alias("copies"))
+    every = ranked(docs.select(F.struct(*keep).alias("row"), *sized)).join(F.broadcast(extra), "place")
+    return every.select("row.*", "size", "source_size", "target", copies.alias("copies"))
+
+
+def take_mix(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix takes them: rows left out, or repeated up to three times."""
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("whole_row"))
+    return mix(rows, ["whole_row"]).where("copies > 0").select("whole_row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("whole_row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
