@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from lexalign.session import reliable_checkpoint
 
+EDGES_PER_PARTITION = 50_000
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """``(v, m(u))`` for every neighbour ``v > u`` of every node ``u``; m = least of N(u) and u."""
@@ -64,7 +66,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     seen = _signature(current)
     while True:
-        current = reliable_checkpoint(_small_star(_large_star(current)))
+        # The edge count hardly grows, so the last one tells how many partitions the next edges fill.
+        partitions = 1 + seen[0] // EDGES_PER_PARTITION
+        current = reliable_checkpoint(_small_star(_large_star(current)).coalesce(partitions))
         before, seen = seen, _signature(current)
         if seen == before:
             break
