@@ -147,8 +147,14 @@ def leaked_items(
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; those without an id stay."""
-    return docs.join(leaked_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no benchmark item.
+
+    Texts are told apart by their hash, so ids may be null or stand for several texts.
+    """
+    text_hash = F.xxhash64("text")
+    found = leaked_items(docs.select(text_hash.alias("doc_id"), "text"), benchmark)
+    leaks = found.select(F.col("doc_id").alias("text_hash")).distinct()
+    return docs.withColumn("text_hash", text_hash).join(leaks, "text_hash", "left_anti").select(*docs.columns)
 
 
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
