@@ -6,6 +6,9 @@ inside the JVM and whole-stage code generation; nothing calls back into Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +65,20 @@ def segment_text(text: str | Column) -> Column:
     return split_sentences(normalize_text(text))
 
 
+def caller_splitter(splitter: Callable[[str], list[str]]) -> Callable[[Column], Column]:
+    """A caller's function from one text to its sentences, as a column function.
+
+    It runs on Arrow batches, gets normalised text and may load a model of its own; empty sentences
+    are dropped.  Null text gives a null array.
+    """
+
+    def split_all(texts):
+        return texts.map(lambda t: None if t is None else [s for s in splitter(t) if s])
+
+    split_all.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+    return F.pandas_udf(split_all, "array<string>")
+
+
 def extract_terms(lowered: str | Column) -> Column:
     """Array of scoring terms of a lowercased string, in order, repeats kept."""
     return F.regexp_extract_all(col_of(lowered), F.lit(TERM), 0)
@@ -69,7 +86,7 @@ def extract_terms(lowered: str | Column) -> Column:
 
 def count_terms(lowered: str | Column) -> Column:
     """Number of scoring terms in a lowercased string (0 for null)."""
-    return F.coalesce(F.size(extract_terms(lowered)), F.lit(0)).cast("bigint")
+    return F.size(F.coalesce(extract_terms(lowered), F.array())).cast("bigint")
 
 
 def word_tokens(sentence: str | Column) -> Column:

@@ -10,6 +10,7 @@ sentence, up to ``num_surrounding`` neighbouring sentences each side and the sen
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -79,6 +80,7 @@ def prepare_run(
     phrase_text: str = "sentence",
     batch_size: int | None = 5000,
     numbered: DataFrame | None = None,
+    segmenter: Callable[[str], list[str]] | None = None,
 ) -> MatchRun:
     """Validate the inputs, number the sentences and fit TF-IDF per batch.
 
@@ -90,7 +92,7 @@ def prepare_run(
     if batch_size is not None and batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     if numbered is None:
-        numbered = segment_reports(reports, report_order, report_id, text)
+        numbered = segment_reports(reports, report_order, report_id, text, segmenter)
     sentences = assign_batches(numbered, batch_size)
     prepared = prepare_phrases(phrases, phrase_order, label, phrase_text)
     fit = fit_tfidf(sentences.select("batch_id", "sentence_ord", "sentence"), prepared)
@@ -160,6 +162,7 @@ def match_phrases(
     batch_size: int | None = 5000,
     context_scope: str = "batch",
     with_keys: bool = False,
+    segmenter: Callable[[str], list[str]] | None = None,
 ) -> DataFrame:
     """Find every (phrase, sentence) pair whose batch TF-IDF cosine reaches the threshold.
 
@@ -170,6 +173,9 @@ def match_phrases(
     report row only) or ``'corpus'`` (whole sequence).  ``with_keys`` adds ``phrase_row``,
     ``sentence_ord``, ``batch_id`` and ``export_pos``.
 
+    ``segmenter`` replaces the built-in sentence rule for reports: a function from one lowercased,
+    stripped text to its sentences, such as a trained model.
+
     Returns ``label_tec, original_phrase, before, matching_report_sentence, after, report_id,
     rank, cosine_score``.  Rows carry no order; sort by ``batch_id, phrase_row, rank`` to
     write them in batch, phrase, position order.
@@ -191,6 +197,7 @@ def match_phrases(
         label=label,
         phrase_text=phrase_text,
         batch_size=batch_size,
+        segmenter=segmenter,
     )
     pairs = score_pairs(run, similarity_threshold)
     return assemble_matches(run, pairs, num_surrounding, context_scope, with_keys)

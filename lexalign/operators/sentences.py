@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexalign.functions.text import segment_text
+from lexalign.functions.text import caller_splitter, normalize_text, split_sentences
 from lexalign.operators.ordinal import exclusive_running_sum
 from lexalign.session import reliable_checkpoint
 
@@ -24,11 +26,12 @@ def segment_reports(
     order_col: str = "export_pos",
     id_col: str = "report_oid",
     text_col: str = "text",
+    segmenter: Callable[[str], list[str]] | None = None,
 ) -> DataFrame:
     """One row per sentence of every report, numbered over the whole collection.
 
     Reports are read in ``order_col`` order (unique per row).  Text is lowercased, stripped and
-    split; null text gives no sentence.  Returns ``sentence_ord`` (0-based over all reports, in
+    split, by the built-in rule or the caller's ``segmenter``; null text gives no sentence.  Returns ``sentence_ord`` (0-based over all reports, in
     report then position order), ``export_pos`` (the report's order value), ``position`` (0-based
     within the report), ``report_id`` and ``sentence``.
 
@@ -37,16 +40,17 @@ def segment_reports(
     by several later steps and its numbers must not change if a task is rerun.
     """
     require_columns(reports, [id_col, text_col], "reports")
-    split = reports.where(F.col(text_col).isNotNull()).select(
+    split = caller_splitter(segmenter) if segmenter else split_sentences
+    texts = reports.where(F.col(text_col).isNotNull()).select(
         F.col(order_col).alias("export_pos"),
         F.col(id_col).cast("string").alias("report_id"),
-        segment_text(text_col).alias("_sentences"),
+        split(normalize_text(text_col)).alias("_sentences"),
     )
-    counts = split.select("export_pos", F.size("_sentences").cast("bigint").alias("_n"))
+    counts = texts.select("export_pos", F.size("_sentences").cast("bigint").alias("_n"))
     starts = exclusive_running_sum(counts, ["export_pos"], "_n", "_first_ord").select(
         "export_pos", "_first_ord"
     )
-    numbered = split.join(starts, "export_pos").select(
+    numbered = texts.join(starts, "export_pos").select(
         "export_pos",
         "report_id",
         "_first_ord",

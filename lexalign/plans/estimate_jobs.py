@@ -2,19 +2,17 @@
 
 Distinct terms are estimated with HyperLogLog++ and length quantiles with Spark's approximate
 percentile; both aggregate partially on every executor, so a dominant publisher costs no more
-than its share of the rows.  Labels are predicted by nearest labelled phrase under TF-IDF
-cosine.
+than its share of the rows.  Labels are predicted by a model trained on the labelled phrases.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexalign.functions.text import WHITESPACE, count_terms, extract_terms, segment_text
-from lexalign.operators.matching import prepare_phrases, prepare_run, score_pairs
-from lexalign.operators.similarity import shared_term_scores
-from lexalign.operators.tfidf import fit_single_corpus
+from lexalign.operators.labels import predict_labels, train_labeller
+from lexalign.operators.sentences import segment_reports
 from lexalign.sources import tables
 
 # Relative standard deviation of the distinct-term sketch; 1% keeps the 5% bound at well
@@ -59,63 +57,25 @@ def clean_label(col) -> F.Column:
     return F.upper(F.btrim(col, F.lit(WHITESPACE)))
 
 
-def nearest_label(scores: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the label of the best-scoring labelled row; ties go to the smaller label.
-
-    ``scores`` holds ``key``, ``label`` and ``cosine_score``.
-    """
-    per_label = scores.groupBy(key, "label").agg(F.max("cosine_score").alias("score"))
-    w = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("label"))
-    return per_label.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-
-
-def phrase_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the label of every held-out phrase from the labelled training phrases.
-
-    Each test phrase takes the label of its most similar training phrase (TF-IDF cosine over
-    all labelled phrases); a test phrase sharing no term with any training phrase takes the
-    most common training label.
-    """
-    p = tables.phrases(spark, data_dir).where(
+def labelled_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``phrase_row, split, label, text`` of the phrases that have both a label and a text."""
+    return tables.phrases(spark, data_dir).where(
         F.col("label_tec").isNotNull() & F.col("sentence").isNotNull()
-    ).select("phrase_row", "split", clean_label("label_tec").alias("label"), F.lower("sentence").alias("text"))
-    w = fit_single_corpus(p.select("phrase_row", "text"), ["phrase_row"], "text")
-    train = p.where(F.col("split") == "train").select("phrase_row", "label")
-    test = p.where(F.col("split") == "test").select("phrase_row")
-    test_w = w.join(test, "phrase_row").withColumnRenamed("phrase_row", "test_row")
-    train_w = w.join(train.select("phrase_row"), "phrase_row").withColumnRenamed("phrase_row", "train_row")
-    scores = shared_term_scores(test_w, train_w, [], "test_row", "train_row").join(
-        train.withColumnRenamed("phrase_row", "train_row"), "train_row"
-    )
-    best = nearest_label(scores, "test_row")
-    fallback = (
-        train.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).limit(1)
-    ).first()
-    default = fallback["label"] if fallback else None
-    return test.join(best.withColumnRenamed("test_row", "phrase_row"), "phrase_row", "left").select(
-        "phrase_row", F.coalesce("label", F.lit(default)).alias("predicted_label")
-    )
+    ).select("phrase_row", "split", clean_label("label_tec").alias("label"), F.col("sentence").alias("text"))
 
 
-PREDICTION_THRESHOLD = 0.5
+def phrase_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label of every held-out phrase, by a model of the training phrases alone."""
+    phrases = labelled_phrases(spark, data_dir)
+    model = train_labeller(phrases.where("split = 'train'"))
+    return predict_labels(model, phrases.where("split = 'test'")).select("phrase_row", "predicted_label")
 
 
 def sentence_label_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A technique label for every report sentence, from the most similar training phrase.
+    """A technique label for every report sentence, by a model of the training phrases.
 
-    Sentences are scored against the training phrases with one corpus-wide IDF; the label of
-    the best phrase at cosine 0.5 or more is predicted, otherwise the label is null.
+    ``probability`` says how sure the model is; no sentence is left without a label.
     """
-    phrases = tables.phrases(spark, data_dir).where(
-        (F.col("split") == "train") & F.col("label_tec").isNotNull()
-    )
-    run = prepare_run(tables.reports(spark, data_dir), phrases, batch_size=None)
-    labels = prepare_phrases(phrases).select("phrase_row", clean_label("label_tec").alias("label"))
-    scores = score_pairs(run, PREDICTION_THRESHOLD).join(labels, "phrase_row")
-    best = nearest_label(scores, "sentence_ord")
-    return run.sentences.select("sentence_ord", "report_id").join(best, "sentence_ord", "left").select(
-        "sentence_ord",
-        "report_id",
-        F.col("label").alias("predicted_label"),
-        F.col("score").alias("cosine_score"),
-    )
+    model = train_labeller(labelled_phrases(spark, data_dir).where("split = 'train'"))
+    sentences = segment_reports(tables.reports(spark, data_dir)).select("sentence_ord", "report_id", "sentence")
+    return predict_labels(model, sentences, "sentence").drop("sentence")

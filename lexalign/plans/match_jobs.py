@@ -6,13 +6,17 @@ unless a job says otherwise.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexalign.functions.text import WHITESPACE
 from lexalign.operators.matching import (
     MATCH_COLUMNS,
     MatchRun,
     assemble_matches,
+    match_phrases,
     prepare_run,
     score_pairs,
 )
@@ -49,6 +53,18 @@ def match_phrases_with_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_matches(spark, data_dir).select(*KEYED_COLUMNS)
 
 
+def sentences_by_punctuation(text: str) -> list[str]:
+    """Pieces that end after '.', '!' or '?' before white space, or at a line feed, stripped."""
+    return [piece.strip(WHITESPACE) for piece in re.split(rf"(?<=[.!?])(?=[{WHITESPACE}])|\n", text)]
+
+
+def match_phrases_caller_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batched match on sentences from a caller's splitter, here one that trusts punctuation."""
+    return match_phrases(
+        tables.reports(spark, data_dir), tables.phrases(spark, data_dir), with_keys=True, segmenter=sentences_by_punctuation
+    ).select(*KEYED_COLUMNS)
+
+
 def match_phrases_corpus_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match with one IDF over all sentences and phrases; context crosses every edge."""
     run = batched_run(spark, data_dir, batch_size=None)

@@ -98,32 +98,40 @@ def read_hourly_counts(spark: SparkSession, events_out: str, reports_out: str) -
     )
 
 
-def start_watermarked_hourly_counts(
-    spark: SparkSession, source: str, checkpoint: str, out: str, max_files: int | None = 1
-) -> StreamingQuery:
+def start_watermarked_hourly_counts(spark: SparkSession, source: str, checkpoint: str, out: str) -> StreamingQuery:
     """Hourly event counts per operation, dropping events behind a 2-hour watermark.
 
-    In append mode each hour is written once, when the watermark passes its end; events that
-    arrive after that are not counted.  Duplicate deliveries within the watermark count once.
+    Each micro-batch writes the hours it changed to a folder of its own, so hours still open when
+    the input ends are there too, and a batch that is repeated replaces itself.  Duplicate
+    deliveries within the watermark count once.
     """
     events = (
-        read_changes_stream(spark, source, max_files)
+        read_changes_stream(spark, source)
         .withWatermark("event_time", "2 hours")
         .dropDuplicatesWithinWatermark(["change_id"])
     )
     counts = events.groupBy(F.window("event_time", "1 hour"), "op").agg(
         F.count(F.lit(1)).alias("n_events")
     ).select(F.col("window.start").alias("window_start"), "op", "n_events")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/update={batch_id}")
+
     return (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .option("path", out)
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_watermarked_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The last count written for each hour and operation."""
+    updates = spark.read.parquet(out)
+    return updates.groupBy("window_start", "op").agg(F.max_by("n_events", "update").alias("n_events"))
+
+
 def start_publisher_term_counts(
     spark: SparkSession, source: str, checkpoint: str, out: str
 ) -> StreamingQuery:
