@@ -153,10 +153,11 @@ def start_publisher_term_counts(
 
 # The upsert target: one row per document, deleted documents kept as tombstones so that an
 # older event arriving later cannot bring them back.
-# Default bucket count of the upsert target.  A micro-batch rewrites only the buckets it
-# touches; for a large collection pass more buckets (the same number to seeding and upserts),
-# so that each bucket stays a few hundred megabytes.
+# Fewest buckets of the upsert target, and the rows for each bucket of a larger one.  A micro-batch
+# rewrites only the buckets that it touches.
 TARGET_BUCKETS = 16
+BUCKET_ROWS = 200_000
+COMMIT_SCHEMA = "version int, bucket int, buckets int"
 STATE_FIELDS = ch.DOC_FIELDS
 
 
@@ -204,8 +205,32 @@ def merge_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def seed_target(reports: DataFrame, target: str, buckets: int = TARGET_BUCKETS) -> None:
-    """Create the upsert target from the dump: each document's row with the greatest export_pos."""
+def _write_version(rows: DataFrame, target: str, version: int, buckets: int) -> None:
+    """Write the buckets of ``rows`` as a new version, and only then say that it counts."""
+    rows.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{target}/rows/version={version}"
+    )
+
+
+def _commit(spark: SparkSession, target: str, version: int, touched: list[int], buckets: int) -> None:
+    done = [(version, b, buckets) for b in touched]
+    spark.createDataFrame(done, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/commits")
+
+
+def _current(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    """Each bucket's rows as its last complete version has them, or the last one ``before``."""
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/commits")
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
+    last = commits.groupBy("bucket").agg(F.max("version").alias("version"))
+    return spark.read.parquet(f"{target}/rows").join(F.broadcast(last), ["bucket", "version"]).drop("version")
+
+
+def seed_target(reports: DataFrame, target: str, buckets: int | None = None) -> None:
+    """Create the upsert target from the dump: each document's row with the greatest export_pos.
+
+    ``target`` must be a new folder.  By default there is a bucket for every ``BUCKET_ROWS`` rows.
+    """
     start = ch.dump_start_state(reports).select(
         "report_oid",
         *[F.col(f"_start.{c}").alias(c) for c in STATE_FIELDS],
@@ -215,28 +240,30 @@ def seed_target(reports: DataFrame, target: str, buckets: int = TARGET_BUCKETS)
         F.lit(None).cast("timestamp").alias("arrival_time"),
         F.lit(None).cast("string").alias("op"),
     )
-    start.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(target)
+    buckets = buckets or max(TARGET_BUCKETS, reports.count() // BUCKET_ROWS)
+    _write_version(start, target, 0, buckets)
+    _commit(reports.sparkSession, target, 0, list(range(buckets)), buckets)
 
 
-def upsert_batch(target: str, buckets: int = TARGET_BUCKETS):
+def upsert_batch(target: str):
     """A ``foreachBatch`` function that merges a micro-batch of events into the target.
 
-    Only the buckets the batch touches are read, merged and replaced.
+    Only the buckets the batch touches are read and merged.  They are written beside the old ones
+    and count once a small commit file is there, so a stop at any point loses nothing: the repeated
+    micro-batch starts again from the versions before it.  Old versions are never deleted here.
     """
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = _state_rows(batch).withColumn("bucket", _bucket(buckets))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark, version = batch.sparkSession, batch_id + 1
+        buckets = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/commits").agg(F.max("buckets")).first()[0]
+        events = _state_rows(batch)
         # Bucket numbers are a bounded set (at most ``buckets`` values).
-        touched = [r[0] for r in events.select("bucket").distinct().collect()]
+        touched = [r[0] for r in events.select(_bucket(buckets)).distinct().collect()]
         if not touched:
             return
-        current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-        merged = merge_state(current.drop("bucket").unionByName(events.drop("bucket")))
-        merged = reliable_checkpoint(merged.withColumn("bucket", _bucket(buckets)))
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(target)
+        current = _current(spark, target, before=version).where(F.col("bucket").isin(touched)).drop("bucket")
+        _write_version(merge_state(current.unionByName(events)), target, version, buckets)
+        _commit(spark, target, version, touched, buckets)
 
     return apply
 
@@ -247,10 +274,11 @@ def start_upserts(
     checkpoint: str,
     target: str,
     max_files: int | None = None,
-    buckets: int = TARGET_BUCKETS,
 ) -> StreamingQuery:
     """Apply the change stream to the target table continuously (seed it first).
 
+    A target belongs to one ``checkpoint``, whose micro-batch numbers name its versions.
+
     Repeated deliveries need no streaming de-duplication state: the merge keeps the earliest
     arrival of an event, so a copy delivered again, in the same micro-batch or after a
     restart, leaves the target unchanged.
@@ -258,7 +286,7 @@ def start_upserts(
     stream = read_changes_stream(spark, source, max_files)
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_batch(target, buckets))
+        .foreachBatch(upsert_batch(target))
         .trigger(availableNow=True)
         .start()
     )
@@ -266,7 +294,7 @@ def start_upserts(
 
 def read_live_documents(spark: SparkSession, target: str) -> DataFrame:
     """Live documents of the target: tombstones removed, ``updated_at`` from the last event."""
-    t = spark.read.parquet(target)
+    t = _current(spark, target)
     return t.where(F.col("op").isNull() | (F.col("op") != "delete")).select(
         "report_oid",
         *STATE_FIELDS,

@@ -12,6 +12,7 @@ from lexalign.operators.labels import predict_labels, train_labeller
 from lexalign.operators.matching import match_phrases
 from lexalign.plans import change_jobs, estimate_jobs
 from lexalign.sinks import files as sink
+from lexalign.sources import tables
 from lexalign.streaming import change_feed as cf
 
 
@@ -100,3 +101,23 @@ def test_labels_come_from_training_rows_alone(spark, small):
 def test_every_sentence_gets_a_label(spark, small):
     found = estimate_jobs.sentence_label_prediction(spark, small)
     assert found.count() > 0 and found.where("predicted_label is null").count() == 0
+
+
+def test_upserts_survive_a_stop_between_write_and_commit(spark, small, tmp_path, monkeypatch):
+    target, source, state = (str(tmp_path / name) for name in ("target", "source", "state"))
+    cf.seed_target(tables.reports(spark, small), target)
+    tables.changes(spark, small).write.parquet(f"{source}/0")
+    commit = cf._commit
+
+    def stop(*_):
+        raise RuntimeError("stopped here")
+
+    monkeypatch.setattr(cf, "_commit", stop)
+    with pytest.raises(Exception, match="stopped here"):
+        cf.run_to_end(cf.start_upserts(spark, f"{source}/*", state, target))
+    monkeypatch.setattr(cf, "_commit", commit)
+    cf.run_to_end(cf.start_upserts(spark, f"{source}/*", state, target))
+    found = cf.read_live_documents(spark, target)
+    wanted = change_jobs.upsert_reports_from_changes(spark, small)
+    columns = [c for c in wanted.columns if c in found.columns]
+    assert sorted(map(str, found.select(*columns).collect())) == sorted(map(str, wanted.select(*columns).collect()))
