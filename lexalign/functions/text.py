@@ -6,7 +6,7 @@ inside the JVM and whole-stage code generation; nothing calls back into Python.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -97,3 +97,23 @@ def word_tokens(sentence: str | Column) -> Column:
 def flatten_newlines(text: str | Column) -> Column:
     """Replace each line feed with one space; carriage returns stay."""
     return F.translate(col_of(text), "\n", " ")
+
+
+def sentence_places(text: str, lengths: Iterable[int]) -> list[tuple[int, int]]:
+    """Start and end in ``text`` of its sentences, given their lengths once lowercased.
+
+    Between sentences stands only white space.  'İ' is the one character that lowercases to two.
+    """
+    places, at = [], len(text) - len(text.lstrip(WHITESPACE))
+    for length in lengths:
+        while text[at] in " \t\n\x0b\f\r":
+            at += 1
+        end = at + int(length)
+        if "İ" in text[at:end]:
+            end, left = at, length
+            while left > 0:
+                left -= 2 if text[end] == "İ" else 1
+                end += 1
+        places.append((at, end))
+        at = end
+    return places

@@ -53,3 +53,33 @@ def indicator_counts(reports: DataFrame) -> DataFrame:
             F.min("published_at").alias("first_published"),
         )
     )
+
+
+# A word of letters, digits and the signs . : _ - that starts and ends with a letter or digit.
+WORD = r"[a-z0-9](?:[a-z0-9.:_-]*[a-z0-9])?"
+PORT = r":[0-9]+$"
+
+
+def indicator_mentions(reports: DataFrame) -> DataFrame:
+    """Known indicators in report texts: ``report_oid, kind, value, n_mentions, listed``.
+
+    An indicator is known if any report lists it; ``listed`` tells whether this one does.  Case, a
+    defanged '[.]' and a port after the value don't matter.  Words are counted per report before
+    they meet the indicators.
+    """
+    index = indicator_index(reports).select("report_oid", "kind", "value", F.lit(True).alias("listed"))
+    text = F.replace(F.lower("text"), F.lit("[.]"), F.lit("."))
+    words = (
+        reports.select("report_oid", F.explode(F.regexp_extract_all(text, F.lit(WORD), 0)).alias("word"))
+        .groupBy("report_oid", "word")
+        .agg(F.count("*").alias("n"))
+    )
+    readings = F.array_distinct(F.array("word", F.regexp_replace("word", PORT, "")))
+    return (
+        words.select("report_oid", "n", F.explode(readings).alias("value"))
+        .join(index.select("kind", "value").distinct(), "value")
+        .groupBy("report_oid", "kind", "value")
+        .agg(F.sum("n").alias("n_mentions"))
+        .join(index, ["report_oid", "kind", "value"], "left")
+        .na.fill(False, ["listed"])
+    )

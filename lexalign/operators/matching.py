@@ -24,7 +24,7 @@ from lexalign.operators.sentences import (
 )
 from lexalign.operators.similarity import threshold_join
 from lexalign.operators.tfidf import TfidfFit, fit_tfidf
-from lexalign.session import broadcast_if_small
+from lexalign.session import reliable_checkpoint
 
 MATCH_COLUMNS = [
     "label_tec",
@@ -100,10 +100,15 @@ def prepare_run(
 
 
 def score_pairs(run: MatchRun, threshold: float) -> DataFrame:
-    """``batch_id, phrase_row, sentence_ord, cosine_score`` of every pair at the threshold."""
+    """``batch_id, phrase_row, sentence_ord, cosine_score`` of every pair at the threshold.
+
+    The weights serve twice, to find candidates and to score them, so they are computed once and
+    stored.  Of the sentences only terms that some phrase holds can count.
+    """
+    shared = run.fit.sentence_weights.where("pdf > 0")
     return threshold_join(
-        run.fit.phrase_weights,
-        run.fit.sentence_weights,
+        reliable_checkpoint(run.fit.phrase_weights.select("batch_id", "phrase_row", "term", "df", "weight")),
+        reliable_checkpoint(shared.select("batch_id", "sentence_ord", "term", "weight")),
         ["batch_id"],
         "phrase_row",
         "sentence_ord",
@@ -111,6 +116,15 @@ def score_pairs(run: MatchRun, threshold: float) -> DataFrame:
     )
 
 
+def label_pairs(run: MatchRun, pairs: DataFrame) -> DataFrame:
+    """Attach label, phrase, sentence, report id, rank and keys to scored pairs."""
+    labels = run.phrases.select("phrase_row", "label_tec", F.col("sentence").alias("original_phrase"))
+    sentences = run.sentences.withColumnRenamed("sentence", "matching_report_sentence")
+    return (
+        pairs.select("phrase_row", "sentence_ord", "cosine_score").join(sentences, "sentence_ord").join(labels, "phrase_row")
+    )
+
+
 def assemble_matches(
     run: MatchRun,
     pairs: DataFrame,
@@ -118,33 +132,14 @@ def assemble_matches(
     context_scope: str,
     with_keys: bool,
 ) -> DataFrame:
-    """Attach label, phrase, sentence, context, report id and rank to scored pairs."""
+    """``label_pairs`` with the sentences around each match."""
     scope = context_scope
     if scope == "batch" and run.batch_size is None:
         scope = "corpus"
     targets = pairs.select("sentence_ord").distinct()
     context = neighbour_text(targets, run.sentences, num_surrounding, scope)
-    labels = broadcast_if_small(
-        run.phrases.select("phrase_row", "label_tec", F.col("sentence").alias("original_phrase"))
-    )
-    rows = (
-        pairs.select("phrase_row", "sentence_ord", "cosine_score")
-        .join(
-            run.sentences.select(
-                "sentence_ord",
-                "batch_id",
-                "export_pos",
-                "report_id",
-                "rank",
-                F.col("sentence").alias("matching_report_sentence"),
-            ),
-            "sentence_ord",
-        )
-        .join(labels, "phrase_row")
-        .join(context, "sentence_ord")
-    )
     cols = MATCH_COLUMNS + (KEY_COLUMNS if with_keys else [])
-    return rows.select(*cols)
+    return label_pairs(run, pairs).join(context, "sentence_ord").select(*cols)
 
 
 def match_phrases(

@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexalign.functions.text import extract_terms
-from lexalign.session import broadcast_if_small
 
 
 @dataclass
@@ -34,7 +33,7 @@ class TfidfFit:
     """The fitted long tables of one matching run.
 
     ``sentence_terms``: batch_id, sentence_ord, term, tf.
-    ``sentence_weights``: batch_id, sentence_ord, term, tf, idf, weight.
+    ``sentence_weights``: batch_id, sentence_ord, term, tf, pdf, idf, weight.
     ``phrase_terms``: phrase_row, term, tf (the same in every batch).
     ``phrase_weights``: batch_id, phrase_row, term, tf, df, idf, weight, for phrase terms that
     occur in the batch's sentences.
@@ -85,14 +84,14 @@ def fit_tfidf(sentences: DataFrame, phrases: DataFrame) -> TfidfFit:
 
     sdf = stf.groupBy("batch_id", "term").agg(F.count(F.lit(1)).cast("bigint").alias("sdf"))
     stats = (
-        sdf.join(broadcast_if_small(pdf), "term", "left")
+        sdf.join(pdf, "term", "left")
         .withColumn("pdf", F.coalesce("pdf", F.lit(0)).cast("bigint"))
         .withColumn("df", F.col("sdf") + F.col("pdf"))
         .join(sizes.select("batch_id", "n"), "batch_id")
         .withColumn("idf", idf_expr(F.col("n"), F.col("df")))
     )
 
-    raw = stf.join(stats.select("batch_id", "term", "idf"), ["batch_id", "term"]).withColumn(
+    raw = stf.join(stats.select("batch_id", "term", "pdf", "idf"), ["batch_id", "term"]).withColumn(
         "_v", F.col("tf") * F.col("idf")
     )
     per_sentence = Window.partitionBy("batch_id", "sentence_ord")
@@ -113,9 +112,7 @@ def fit_tfidf(sentences: DataFrame, phrases: DataFrame) -> TfidfFit:
         )
     )
 
-    present = stats.select("batch_id", "term", "pdf", "df", "n", "idf").join(
-        broadcast_if_small(ptf), "term"
-    )
+    present = stats.select("batch_id", "term", "pdf", "df", "n", "idf").join(ptf, "term")
     log_n = F.log(F.lit(1.0) + F.col("n"))
     idf_absent = log_n - F.log(F.lit(1.0) + F.col("pdf")) + F.lit(1.0)
     per_phrase = Window.partitionBy("batch_id", "phrase_row")
@@ -124,7 +121,7 @@ def fit_tfidf(sentences: DataFrame, phrases: DataFrame) -> TfidfFit:
             "_corr", tf2 * (F.col("idf") * F.col("idf") - idf_absent * idf_absent)
         )
         .withColumn("_corr_sum", F.sum("_corr").over(per_phrase))
-        .join(broadcast_if_small(phrase_sums), "phrase_row")
+        .join(phrase_sums, "phrase_row")
         .withColumn(
             "_norm2",
             log_n * log_n * F.col("_s0")

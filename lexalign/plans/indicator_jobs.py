@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexalign.operators.indicators import indicator_counts, indicator_index
+from lexalign.operators.indicators import indicator_counts, indicator_index, indicator_mentions
 from lexalign.sources import tables
 
 
@@ -16,3 +16,8 @@ def report_indicator_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reports and publishers name each indicator, and when it first appeared."""
     return indicator_counts(tables.reports(spark, data_dir))
+
+
+def known_indicators_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known indicators that report texts mention, and whether the report also lists them."""
+    return indicator_mentions(tables.reports(spark, data_dir))

@@ -16,6 +16,7 @@ from lexalign.operators.matching import (
     MATCH_COLUMNS,
     MatchRun,
     assemble_matches,
+    label_pairs,
     match_phrases,
     prepare_run,
     score_pairs,
@@ -23,7 +24,6 @@ from lexalign.operators.matching import (
 from lexalign.operators.ordinal import with_row_ordinal
 from lexalign.operators.sentences import segment_reports
 from lexalign.operators.similarity import SCORE_SLACK, score_candidates, shared_term_scores
-from lexalign.session import broadcast_if_small
 from lexalign.sources import tables
 
 THRESHOLD = 0.7
@@ -43,6 +43,12 @@ def keyed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_matches(run, score_pairs(run, THRESHOLD), CONTEXT_WIDTH, "batch", True)
 
 
+def labelled_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batched matches without the sentences around them, for jobs that only count."""
+    run = batched_run(spark, data_dir)
+    return label_pairs(run, score_pairs(run, THRESHOLD))
+
+
 def match_phrases_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sentences whose batch TF-IDF cosine with a labelled phrase reaches 0.7."""
     return keyed_matches(spark, data_dir).select(*MATCH_COLUMNS)
@@ -138,7 +144,7 @@ def order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matches_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, sentences and reports reached by each technique label."""
-    m = keyed_matches(spark, data_dir)
+    m = labelled_matches(spark, data_dir)
     return m.groupBy("label_tec").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_matches"),
         F.countDistinct("sentence_ord").cast("bigint").alias("n_sentences"),
@@ -149,7 +155,7 @@ def matches_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_technique_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's technique labels with match counts and best score."""
-    m = keyed_matches(spark, data_dir)
+    m = labelled_matches(spark, data_dir)
     return m.groupBy("report_id", "label_tec").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_matches"),
         F.countDistinct("sentence_ord").cast("bigint").alias("n_sentences"),
@@ -162,7 +168,7 @@ def best_label_per_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Scores within 1e-9 of the best count as tied; the smallest phrase row wins.
     """
-    m = keyed_matches(spark, data_dir)
+    m = labelled_matches(spark, data_dir)
     per_sentence = Window.partitionBy("sentence_ord")
     tied = m.withColumn("_best", F.max("cosine_score").over(per_sentence)).withColumn(
         "_labels", F.size(F.collect_set("label_tec").over(per_sentence))
@@ -183,7 +189,7 @@ def best_label_per_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of reports in which two technique labels are both matched."""
-    m = keyed_matches(spark, data_dir)
+    m = labelled_matches(spark, data_dir)
     labels = m.where(F.col("label_tec").isNotNull()).select("report_id", "label_tec").distinct()
     a = labels.select("report_id", F.col("label_tec").alias("label_a"))
     b = labels.select("report_id", F.col("label_tec").alias("label_b"))
@@ -197,7 +203,7 @@ def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publisher_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches per publisher and label; one publisher holds a large share of the rows."""
-    m = keyed_matches(spark, data_dir)
+    m = labelled_matches(spark, data_dir)
     pubs = tables.reports(spark, data_dir).select("export_pos", "publisher")
     return (
         m.join(pubs, "export_pos")
@@ -211,7 +217,7 @@ def publisher_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled phrases that match no report sentence."""
-    m = keyed_matches(spark, data_dir).select("phrase_row").distinct()
+    m = labelled_matches(spark, data_dir).select("phrase_row").distinct()
     p = tables.phrases(spark, data_dir).where(F.col("sentence").isNotNull())
     return p.join(m, "phrase_row", "left_anti").select("phrase_row", "label_tec", "sentence")
 
@@ -223,7 +229,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, sentences and labels at thresholds 0.5 to 1.0, to choose a threshold."""
     run = batched_run(spark, data_dir)
     pairs = score_pairs(run, min(SWEEP))
-    labels = broadcast_if_small(run.phrases.select("phrase_row", "label_tec"))
+    labels = run.phrases.select("phrase_row", "label_tec")
     levels = F.array(*[F.lit(t) for t in SWEEP])
     hits = pairs.join(labels, "phrase_row").select(
         "sentence_ord",
@@ -334,7 +340,7 @@ def technique_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows which techniques rise or fall over time.  ``year`` is null for reports without a
     publication time.  Only the two columns needed are read from the report table.
     """
-    matches = keyed_matches(spark, data_dir).select("label_tec", "export_pos")
+    matches = labelled_matches(spark, data_dir).select("label_tec", "export_pos")
     years = tables.reports(spark, data_dir).select(
         "export_pos", F.year("published_at").cast("bigint").alias("year")
     )

@@ -1,15 +1,10 @@
-"""Session helpers: checkpoint folder and size-checked broadcasts."""
+"""Session helpers: checkpoints, scratch folders and partition counts."""
 
 from __future__ import annotations
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a side that we broadcast on purpose.  Above it the join shuffles both
-# sides and adaptive execution decides at run time.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -43,13 +38,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger inputs are left to shuffle."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def spread_for_cpu_work(df: DataFrame) -> DataFrame:
     """Spread ``df`` over the cluster's cores when its scan gives fewer partitions than that.
 
