@@ -1,12 +1,14 @@
 """Personal data in texts: generous candidates, judged by boosted trees.
 
 Strict formats are always found.  Looser generators propose further spans, which may overlap; trees
-learn from format and context which candidates resemble the strict ones, and a threshold set on
-rows they have not seen selects those to add.
+learn from format and context to tell personal numbers from dates, versions and amounts, and a
+threshold set on rows they have not seen selects the candidates to add.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +30,30 @@ KINDS = ["email", "ip", "card", "phone"]
 ADDED = ["loose_email", "loose_number"]
 FEATURES = ["digits", "groups", "length", "plus", "dots", "dashes", "spaces", "brackets", "at_sign", "first_digit", "named", "glued"]
 NAMES = r"(?i)(tel|phone|call|mobile|fax|mail|contact|card|visa|address|ip)[^A-Za-z]{0,6}$"
+CALLED = r"(?i)(?<![a-z])(?:tel|telephone|phone|call|mobile|fax)[^A-Za-z0-9]{0,6}$"
+COUNTRY_CODE = r"^\+(?:[17]|[0-9]{2,3}(?=[\x20().-])|[0-9]{2})[\x20.-]*"
+# Numbers that are surely not personal: dates and spans of years, versions, amounts, book numbers,
+# and more digits than a card has.
+IMPERSONAL = "|".join([
+    r"^(?:19|20)[0-9]{2}[\x20.-]?(?:0[1-9]|1[0-2])[\x20.-]?(?:0[1-9]|[12][0-9]|3[01])(?:\x20[0-9]{2})?$",
+    r"^[0-3]?[0-9][.-][01]?[0-9][.-](?:19|20)[0-9]{2}$",
+    r"^(?:19|20)[0-9]{2}\x20?-\x20?(?:19|20)[0-9]{2}$",
+    r"^(?:0|[1-9][0-9]?)\.[0-9]{1,2}\.[0-9]{3,}(?:\.[0-9]+)?$",
+    r"^[1-9][0-9]?(?:[\x20.][0-9]{3}){2,}$",
+    r"^[0-9]+\.[0-9]{1,2}$",
+    r"^97[89]-?[0-9](?:-?[0-9]){9}$",
+    r"^[^0-9]?(?:[0-9][^0-9]*){20,}$",
+])
+# Layouts with any digit for #, so that both labels have examples whatever the texts hold.
+NATIONAL_LAYOUTS = [
+    "(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "0## #### ####", "0#### ######", "0### #######",
+    "0###-#######", "0# ## ## ## ##", "0#.##.##.##.##",
+]
+IMPERSONAL_LAYOUTS = [
+    "20##-0#-1#", "19##-1#-2#", "1#.0#.20##", "20##0#1#", "19##-20##", "20##-0#-1# 1#", "1#.#.#####", "1#.#.#####.####", "#.#.####",
+    "#.###.###", "## ### ###", "######.##", "978-#-##-######-#", "#" * 20, "#" * 26,
+]
+LAYOUT_EXAMPLES = 100
 MAX_TRAINING_ROWS = 20_000
 MIN_PRECISION = 0.99
 
@@ -82,6 +108,35 @@ def _features(span: Column) -> list[Column]:
     return [c.cast("double").alias(name) for c, name in zip(columns, FEATURES, strict=True)]
 
 
+def layout_examples(spark: SparkSession) -> DataFrame:
+    """``span, label`` of numbers in common layouts, the same in every run."""
+    pick, rows = random.Random(7), []
+    for label, layouts in ((1.0, NATIONAL_LAYOUTS), (0.0, IMPERSONAL_LAYOUTS)):
+        for layout in layouts * LAYOUT_EXAMPLES:
+            value = "".join(str(pick.randrange(10)) if c == "#" else c for c in layout)
+            rows.append(((0, len(value), "loose_number", value, " "), label))
+    return spark.createDataFrame(rows, f"span {sp.SPAN}, label double")
+
+
+def labelled_spans(strict: DataFrame, loose: DataFrame) -> DataFrame:
+    """``span, label`` of the spans whose label is sure; the others are only judged.
+
+    Personal are strict spans, international numbers as they are dialled at home, and numbers after a
+    word like "phone".  Addresses of machines are left out, since versions look like them.
+    """
+    value, before = F.col("span.value"), F.col("span.before")
+    home = F.regexp_replace(value, COUNTRY_CODE, "")
+    national = strict.where((F.col("span.kind") == "phone") & (F.length(_digits(home)) >= 7))
+    called = before.rlike(CALLED) & F.length(_digits(value)).between(7, 15)
+    impersonal = value.rlike(IMPERSONAL)
+    sure = loose.where((F.col("span.kind") == "loose_number") & (called != impersonal))
+    return (
+        strict.where("span.kind != 'ip'").select("span", F.lit(1.0).alias("label"))
+        .unionByName(national.select(F.col("span").withField("value", home).alias("span"), F.lit(1.0).alias("label")))
+        .unionByName(sure.select("span", called.cast("double").alias("label")))
+    )
+
+
 def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
@@ -120,9 +175,9 @@ class Judge:
 def find_personal_data(docs: DataFrame, keep: list[str], max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """The columns ``keep`` with ``found``, the spans of personal data in ``text`` by kind and start.
 
-    The trees learn from spans of strict formats against loose ones that are no such span, at most
-    about ``max_training_rows`` of each, chosen by a hash.  Mail addresses written out in words have
-    no label and are only judged.  A loose span that overlaps a strict one is dropped.  Texts that
+    The trees learn from spans whose label is sure, at most about ``max_training_rows`` of each label,
+    chosen by a hash, and from examples of common layouts.  All other candidates, such as mail
+    addresses written out in words, have no label and are only judged.  A loose span that overlaps a strict one is dropped.  Texts that
     are null or empty have no spans.  Every row is kept, repeated rows too.
     """
     text = F.coalesce("text", F.lit(""))
@@ -131,12 +186,12 @@ def find_personal_data(docs: DataFrame, keep: list[str], max_training_rows: int
     )
     open_ = F.filter("loose", lambda s: ~_overlaps(s, F.col("strict")))
     loose = rows.select("row_no", F.explode(open_).alias("span"))
-    labelled = rows.select(F.explode("strict").alias("span"), F.lit(1.0).alias("label")).unionByName(
-        loose.where("span.kind = 'loose_number'").select("span", F.lit(0.0).alias("label"))
-    ).withColumn("pick", F.pmod(F.xxhash64("span.value", "span.before"), F.lit(1 << 20)))
+    pick = F.pmod(F.xxhash64("span.value", "span.before"), F.lit(1 << 20)).alias("pick")
+    labelled = labelled_spans(rows.select(F.explode("strict").alias("span")), loose).select("*", pick)
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     share = {k: int(min(1.0, max_training_rows / n) * (1 << 20)) for k, n in counts.items()}
     chosen = labelled.where(F.col("pick") < F.when(F.col("label") > 0, share.get(1.0, 0)).otherwise(share.get(0.0, 0)))
+    chosen = chosen.unionByName(layout_examples(docs.sparkSession).select("*", pick))
     judge = Judge(chosen.select("label", "pick", *_features(F.col("span"))))
     added = judge.select(loose.select("row_no", "span", *_features(F.col("span")))).groupBy("row_no").agg(F.collect_list("span").alias("added"))
     every = F.concat("strict", F.coalesce("added", sp.none_found()))
