@@ -35,9 +35,7 @@ LEAST_BLOCKS = 64
 # Bytes by which hashes are told apart inside a block.  Five leave a chance of 4e-6 for a pair to be
 # counted with another one; words are counted exactly.
 WORD_BYTES, PAIR_BYTES = 8, 5
-# Mixture weights are learned on so many batches at most.
-WEIGHT_BATCHES = 16
-# Estimates are put in classes of a quarter of a power of two for that.
+# To learn mixture weights, estimates are put in classes of a quarter of a power of two.
 STEPS, CLASSES = 4, 256
 EM_ROUNDS = 60
 SMOOTHING = 0.1
@@ -233,7 +231,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", "held_out", utf8("text").alias("content")).mapInPandas(_encode, schema)
         .withColumn("batch", F.monotonically_increasing_id())
     )
-    tokens, total, count = (x or 0 for x in packed.agg(F.sum("n_tokens"), F.sum("n_learned"), F.count("*")).first())
+    tokens, total = (x or 0 for x in packed.agg(F.sum("n_tokens"), F.sum("n_learned")).first())
     blocks = max(LEAST_BLOCKS, tokens // BLOCK_TOKENS)
     words, pairs = _totals(packed, blocks, pairs=False), _totals(packed, blocks, pairs=True)
     distinct = words.agg(F.sum("distinct")).first()[0] or 0
@@ -244,8 +242,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             some = some.join(own, "batch")
         return some.drop("own")
 
-    few = packed.where(F.pmod(F.xxhash64("batch"), F.lit(max(1, count))) < WEIGHT_BATCHES)
-    seen = joined(few).mapInPandas(lambda b: _observe(b, total), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    seen = joined(packed).mapInPandas(lambda b: _observe(b, total), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     weights = learn_weights(seen["cell"].to_numpy("int64"), seen["n"].to_numpy(float), 1 / (distinct + 1))
     out = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return joined(packed).mapInPandas(lambda b: _score(b, total, distinct, weights), out)
