@@ -20,6 +20,12 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def ascii_lower(value: Column) -> Column:
+    """A-Z as a-z; other capitals stay.  Most values are plain ASCII, where ``lower`` does the same faster."""
+    letters = F.translate(value, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.when(F.length(value) == F.octet_length(value), F.lower(value)).otherwise(letters)
+
+
 class WordHashes(dict):
     """Hashes of the words met so far; emptied when full, so memory stays bounded."""
 
