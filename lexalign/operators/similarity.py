@@ -5,7 +5,11 @@ score above zero, and a prefix filter cuts most of those without losing a match:
 phrase's terms from the most to the least frequent and set aside the leading terms while their
 squared weights sum to less than ``t^2``.  A sentence that shares only those terms scores below
 ``t`` (Cauchy-Schwarz, both vectors have unit length), so candidates come from the remaining,
-rarer terms alone.  Each candidate is then scored exactly on all shared terms.
+rarer terms alone.
+
+The join that finds a pair also adds up what its shared terms score.  What the terms set aside can
+add is at most the product of the two vectors' lengths over them.  Pairs whose sum stays below
+``t`` go; the few left are scored exactly on all shared terms.
 """
 
 from __future__ import annotations
@@ -27,17 +31,16 @@ def index_terms(
     """Rows of ``weights`` that a candidate must share: the vector minus its prefix.
 
     ``order_col`` ranks terms from common to rare (descending); ``None`` orders by term only.
+    Adds ``_before``: the squared length of the vector over the terms that come before.
     """
-    bound = threshold - PREFIX_MARGIN
-    if bound <= 0:
-        return weights
+    bound = max(threshold - PREFIX_MARGIN, 0.0)
     order = ([F.col(order_col).desc()] if order_col else []) + [F.col("term")]
     running = Window.partitionBy(*key_cols).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    return weights.withColumn(
-        "_cum", F.sum(F.col("weight") * F.col("weight")).over(running)
-    ).where(F.col("_cum") >= F.lit(bound * bound)).drop("_cum")
+    square = F.col("weight") * F.col("weight")
+    upto = weights.withColumn("_upto", F.sum(square).over(running))
+    return upto.where(F.col("_upto") >= F.lit(bound * bound)).withColumn("_before", F.col("_upto") - square).drop("_upto")
 
 
 def score_candidates(
@@ -89,18 +92,26 @@ def threshold_join(
     """
     if threshold <= 0:
         raise ValueError("threshold_join needs a threshold above 0")
+    keys = group_cols + [left_key, right_key]
     probe = index_terms(left, group_cols + [left_key], threshold, left_order).select(
-        *group_cols, left_key, "term"
+        *group_cols, left_key, "term", F.col("weight").alias("_lw"), F.col("_before").alias("_l_before")
     )
+    right_weight = F.col("weight").alias("_rw")
     if right_order is not None:
-        build = index_terms(right, group_cols + [right_key], threshold, right_order)
+        indexed = index_terms(right, group_cols + [right_key], threshold, right_order)
+        build = indexed.select(*group_cols, right_key, "term", right_weight, F.col("_before").alias("_r_before"))
+        right_rest = F.min("_r_before")
     else:
-        build = right
+        build = right.select(*group_cols, right_key, "term", right_weight)
+        right_rest = F.lit(1.0) - F.sum(F.col("_rw") * F.col("_rw"))
+    # Every shared term after the first indexed one is in the sum; the others come before it.
+    set_aside = F.sqrt(F.greatest(F.min("_l_before") * right_rest, F.lit(0.0)))
     candidates = (
-        build.select(*group_cols, right_key, "term")
-        .join(probe, group_cols + ["term"])
-        .select(*group_cols, left_key, right_key)
-        .distinct()
+        build.join(probe, group_cols + ["term"])
+        .groupBy(*keys)
+        .agg((F.sum(F.col("_lw") * F.col("_rw")) + set_aside).alias("_most"))
+        .where(F.col("_most") >= F.lit(threshold - PREFIX_MARGIN))
+        .select(*keys)
     )
     scored = score_candidates(candidates, left, right, group_cols, left_key, right_key)
     return scored.where(F.col("cosine_score") >= F.lit(threshold - SCORE_SLACK))

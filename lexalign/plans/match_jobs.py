@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexalign.functions.text import WHITESPACE
+from lexalign.operators.hyperplanes import hyperplane_join
 from lexalign.operators.matching import (
     MATCH_COLUMNS,
     MatchRun,
@@ -24,6 +25,7 @@ from lexalign.operators.matching import (
 from lexalign.operators.ordinal import with_row_ordinal
 from lexalign.operators.sentences import segment_reports
 from lexalign.operators.similarity import SCORE_SLACK, score_candidates, shared_term_scores
+from lexalign.session import reliable_checkpoint
 from lexalign.sources import tables
 
 THRESHOLD = 0.7
@@ -86,12 +88,11 @@ def similarity_join_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus-IDF join at 0.7.
-
-    The prefix-filtered join is exact and already avoids the quadratic pair space, so the
-    approximate form returns the exact pairs: none wrong and none missed.
-    """
-    return similarity_join_corpus(spark, data_dir)
+    """The corpus-IDF join at 0.7 by random hyperplanes: exact scores, and at least 95% of the pairs."""
+    fit = batched_run(spark, data_dir, batch_size=None).fit
+    phrases = reliable_checkpoint(fit.phrase_weights.select("phrase_row", "term", "weight"))
+    sentences = reliable_checkpoint(fit.sentence_weights.select("sentence_ord", "term", "weight"))
+    return hyperplane_join(phrases, sentences, [], "phrase_row", "sentence_ord", THRESHOLD)
 
 
 def match_phrases_report_context(spark: SparkSession, data_dir: str) -> DataFrame:
