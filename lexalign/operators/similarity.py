@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexalign.session import reliable_checkpoint
+
 # Matches are kept at ``score >= threshold - SCORE_SLACK`` so that sums taken in another order
 # give the same set of pairs.
 SCORE_SLACK = 1e-9
@@ -117,6 +119,48 @@ def threshold_join(
     return scored.where(F.col("cosine_score") >= F.lit(threshold - SCORE_SLACK))
 
 
+def best_per_left(scores: DataFrame, left_key: str, right_key: str, top: int) -> DataFrame:
+    """The ``top`` highest scores of each left row, with ``position`` from 1.
+
+    Scores are compared on a 1e-9 grid, so that equal ones summed in another order tie; then the
+    smaller ``right_key`` comes first.
+    """
+    best_first = Window.partitionBy(left_key).orderBy(F.round("cosine_score", 9).desc(), F.col(right_key))
+    return scores.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= top)
+
+
+def top_join(
+    left: DataFrame, right: DataFrame, group_cols: list[str], left_key: str, right_key: str, top: int, left_order: str = "df"
+) -> DataFrame:
+    """For each left row, the ``top`` right rows with the highest cosine above 0, over all groups.
+
+    Arguments are as for ``threshold_join``.  A first pass looks for good rows by the rarer half of
+    each left vector alone and scores the ``top`` best of them exactly.  The lowest of these scores
+    is what any other row must reach.  The second pass is a threshold join in which each left row
+    has this threshold of its own.
+    """
+    vector = group_cols + [left_key]
+    running = Window.partitionBy(*vector).orderBy(F.col(left_order).desc(), F.col("term")).rowsBetween(Window.unboundedPreceding, 0)
+    square = F.col("weight") * F.col("weight")
+    placed = reliable_checkpoint(
+        left.select(*vector, "term", "weight", F.sum(square).over(running).alias("_upto")).withColumn("_all", F.max("_upto").over(Window.partitionBy(*vector)))
+    )
+    rarer = placed.where((F.col("_upto") - square >= F.col("_all") / 2) | (F.col("_upto") == F.col("_all")))
+    good = best_per_left(shared_term_scores(rarer, right, group_cols, left_key, right_key), left_key, right_key, top)
+    exact = score_candidates(good.select(*vector, right_key), left, right, group_cols, left_key, right_key)
+    least = F.greatest(F.min("cosine_score") - PREFIX_MARGIN, F.lit(0.0))
+    floors = reliable_checkpoint(exact.groupBy(left_key).agg(F.when(F.count("*") >= top, least).otherwise(0.0).alias("_floor")))
+    probe = placed.join(floors, left_key, "left").withColumn("_floor", F.coalesce("_floor", F.lit(0.0))).where(F.col("_upto") >= F.col("_floor") * F.col("_floor"))
+    met = probe.select(*vector, "term", "_floor", F.col("weight").alias("_lw"), (F.col("_upto") - square).alias("_before")).join(
+        right.select(*group_cols, right_key, "term", F.col("weight").alias("_rw")), group_cols + ["term"]
+    )
+    set_aside = F.sqrt(F.greatest(F.min("_before") * (F.lit(1.0) - F.sum(F.col("_rw") * F.col("_rw"))), F.lit(0.0)))
+    most = met.groupBy(*vector, right_key).agg((F.sum(F.col("_lw") * F.col("_rw")) + set_aside).alias("_most"), F.first("_floor").alias("_floor"))
+    candidates = most.where(F.col("_most") >= F.col("_floor")).select(*vector, right_key)
+    scored = score_candidates(candidates, left, right, group_cols, left_key, right_key).where(F.col("cosine_score") > 0)
+    return best_per_left(scored, left_key, right_key, top)
+
+
 def shared_term_scores(
     left: DataFrame,
     right: DataFrame,

@@ -24,7 +24,7 @@ from lexalign.operators.matching import (
 )
 from lexalign.operators.ordinal import with_row_ordinal
 from lexalign.operators.sentences import segment_reports
-from lexalign.operators.similarity import SCORE_SLACK, score_candidates, shared_term_scores
+from lexalign.operators.similarity import SCORE_SLACK, score_candidates, shared_term_scores, top_join
 from lexalign.session import reliable_checkpoint
 from lexalign.sources import tables
 
@@ -273,12 +273,9 @@ def match_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_sentences_per_phrase(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """For each phrase, the five sentences with the highest batch score (a top-k report)."""
     run = batched_run(spark, data_dir)
-    scores = nonzero_batch_scores(run).where(F.col("cosine_score") > 0)
-    # Scores are compared on a 1e-9 grid so that equal scores summed in another order tie.
-    w = Window.partitionBy("phrase_row").orderBy(
-        F.round("cosine_score", 9).desc(), F.col("sentence_ord")
-    )
-    ranked = scores.withColumn("position", F.row_number().over(w)).where(F.col("position") <= top)
+    phrases = reliable_checkpoint(run.fit.phrase_weights.select("batch_id", "phrase_row", "term", "df", "weight"))
+    sentences = reliable_checkpoint(run.fit.sentence_weights.where("pdf > 0").select("batch_id", "sentence_ord", "term", "weight"))
+    ranked = top_join(phrases, sentences, ["batch_id"], "phrase_row", "sentence_ord", top)
     return ranked.join(run.sentences.select("sentence_ord", "report_id"), "sentence_ord").select(
         "phrase_row",
         F.col("position").cast("bigint").alias("position"),
