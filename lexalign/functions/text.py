@@ -28,11 +28,10 @@ ABBREVIATIONS = r"e\.g|i\.e|vs|mr|mrs|ms|dr|prof|inc|corp|ltd|co|u\.s|u\.k"
 # A sentence ends at white space that follows '.', '!' or '?' and up to three closing quotes or
 # brackets, unless the stop ends an ellipsis, a single letter, a number or an abbreviation.
 # A line break on its own is not a boundary.
-SENTENCE_BREAK = (
-    r"""(?<=[.!?]["')\]}]{0,3})(?<!\.\.)(?<!(?:^|\s)(?:\p{L}|[0-9]{1,20}|"""
-    + ABBREVIATIONS
-    + r""")\.)\s+"""
-)
+SENTENCE_END = r"""(?<=[.!?]["')\]}]{0,3})(?<!\.\.)"""
+SENTENCE_BREAK = SENTENCE_END + r"(?<!(?:^|\s)(?:\p{L}|[0-9]{1,20}|" + ABBREVIATIONS + r")\.)\s+"
+# The same without a list of abbreviations; the white space stays with what follows.
+POSSIBLE_BREAK = SENTENCE_END + r"(?<!(?:^|\s)(?:\p{L}|[0-9]{1,20})\.)(?=\s)"
 
 # A scoring term: a maximal run of two or more Unicode letters, digits or underscores.
 TERM = r"[\p{L}\p{N}_]{2,}"
