@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexalign.functions.text import WHITESPACE, segment_text, sentence_places
+from lexalign.operators.calibration import least_trusted_scores
 from lexalign.operators.matching import MatchRun, prepare_run, score_pairs
 from lexalign.operators.ordinal import with_row_ordinal
-from lexalign.operators.similarity import SCORE_SLACK, score_candidates
-from lexalign.operators.tfidf import fit_tfidf
+from lexalign.operators.similarity import SCORE_SLACK, score_candidates, shared_term_scores
+from lexalign.operators.tfidf import fit_single_corpus, fit_tfidf
 from lexalign.plans.estimate_jobs import clean_label, labelled_phrases
 from lexalign.plans.match_jobs import BATCH_SIZE, SWEEP, THRESHOLD, labelled_matches
 from lexalign.session import reliable_checkpoint
@@ -61,6 +62,47 @@ def match_quality_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibrate_label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each label the score from which a match is right four times in five, beside the single 0.7.
+
+    Thresholds are learned among training phrases and tried out on held-out ones.
+    """
+    phrases = labelled_phrases(spark, data_dir).where("split in ('train', 'test')").withColumn("text", F.lower("text"))
+    phrases = reliable_checkpoint(phrases.select("phrase_row", "split", "label", "text"))
+    weights = reliable_checkpoint(fit_single_corpus(phrases, ["phrase_row"], "text").withColumn("part", F.lit(0)))
+    known = phrases.where("split = 'train'").select(F.col("phrase_row").alias("known_row"), F.col("label").alias("given"))
+    known_weights = weights.withColumnRenamed("phrase_row", "known_row").join(known, "known_row", "left_semi")
+    best = reliable_checkpoint(
+        shared_term_scores(weights, known_weights, ["part"], "phrase_row", "known_row")
+        .where("phrase_row != known_row")
+        .join(known, "known_row")
+        .groupBy("phrase_row", "given")
+        .agg(F.round(F.max("cosine_score"), 6).alias("score"))
+        .where("score > 0")
+        .join(phrases.select("phrase_row", "split", "label"), "phrase_row")
+    )
+    right = (F.col("label") == F.col("given")).cast("int")
+    learned = least_trusted_scores(best.where("split = 'train'").select(F.col("given").alias("label"), "score", right.alias("right")))
+    tried = best.where("split = 'test'").join(learned.withColumnRenamed("label", "given"), "given", "left")
+    trusted, fixed = F.col("score") >= F.col("threshold") - SCORE_SLACK, F.col("score") >= THRESHOLD - SCORE_SLACK
+    counts = tried.groupBy(F.col("given").alias("label")).agg(
+        F.count_if(trusted).alias("n_given"),
+        F.count_if(trusted & (right == 1)).alias("n_correct"),
+        F.count_if(fixed).alias("n_given_fixed"),
+        F.count_if(fixed & (right == 1)).alias("n_correct_fixed"),
+    )
+    labels = phrases.groupBy("label").agg(F.count_if(F.col("split") == "test").alias("n_true"))
+    return (
+        labels.join(learned, "label", "left")
+        .join(counts, "label", "left")
+        .na.fill(0, ["n_given", "n_correct", "n_given_fixed", "n_correct_fixed"])
+        .select(
+            F.col("label").alias("label_tec"), "threshold", "n_true", "n_given", "n_correct", F.try_divide("n_correct", "n_given").alias("precision"),
+            "n_given_fixed", "n_correct_fixed", F.try_divide("n_correct_fixed", "n_given_fixed").alias("precision_fixed"),
+        )
+    )
+
+
 def publisher_technique_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publisher's share of the reports that match a technique; shows labels driven by one source."""
     publishers = tables.reports(spark, data_dir).select(
