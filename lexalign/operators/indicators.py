@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexalign.functions.text import WHITESPACE
+from lexalign.operators.changes import dedupe_deliveries, dump_start_state
 
 # Indicator kinds and the list column that holds each.
 KINDS = [("hash", "hashes"), ("ip", "ip_addrs"), ("domain", "domains")]
@@ -83,3 +84,24 @@ def indicator_mentions(reports: DataFrame) -> DataFrame:
         .join(index, ["report_oid", "kind", "value"], "left")
         .na.fill(False, ["listed"])
     )
+
+
+def indicator_periods(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """``report_oid, kind, value, listed_from, listed_until``: when each report listed what, without gaps.
+
+    A report has a version from the dump and one for each time at which events changed it; of events at
+    one time the last decides.  ``listed_from`` is null for what the dump listed, ``listed_until`` for
+    what is still listed.  The lists of a version are only compared with those of the version before.
+    """
+    lists = [column for _, column in KINDS]
+    events = dedupe_deliveries(changes).groupBy("report_oid", F.col("event_time").alias("since")).agg(F.max_by(F.struct("op", *lists), "change_id").alias("to"))
+    deleted = F.col("to.op") == "delete"
+    later = events.select("report_oid", "since", *(F.when(~deleted, F.col(f"to.{c}")).alias(c) for c in lists))
+    first = dump_start_state(reports).select("report_oid", F.lit(None).cast("timestamp").alias("since"), *(F.col(f"_start.{c}").alias(c) for c in lists))
+    in_order = Window.partitionBy("report_oid").orderBy(F.asc_nulls_first("since"))
+    versions = first.unionByName(later).withColumn("version", F.row_number().over(in_order)).withColumn("until", F.lead("since").over(in_order))
+    listed = explode_indicators(versions, ["report_oid", "version", "since", "until"]).distinct()
+    # Versions in a row keep this difference.
+    place = F.row_number().over(Window.partitionBy("report_oid", "kind", "value").orderBy("version"))
+    periods = listed.withColumn("run", F.col("version") - place).groupBy("report_oid", "kind", "value", "run")
+    return periods.agg(F.min_by("since", "version").alias("listed_from"), F.max_by("until", "version").alias("listed_until")).drop("run")

@@ -130,15 +130,20 @@ def best_per_left(scores: DataFrame, left_key: str, right_key: str, top: int) ->
 
 
 def top_join(
-    left: DataFrame, right: DataFrame, group_cols: list[str], left_key: str, right_key: str, top: int, left_order: str = "df"
+    left: DataFrame, right: DataFrame, group_cols: list[str], left_key: str, right_key: str, top: int, left_order: str = "df",
+    without: DataFrame | None = None,
 ) -> DataFrame:
     """For each left row, the ``top`` right rows with the highest cosine above 0, over all groups.
 
     Arguments are as for ``threshold_join``.  A first pass looks for good rows by the rarer half of
     each left vector alone and scores the ``top`` best of them exactly.  The lowest of these scores
     is what any other row must reach.  The second pass is a threshold join in which each left row
-    has this threshold of its own.
+    has this threshold of its own.  Pairs of ``without`` (both keys) don't count.
     """
+
+    def allowed(pairs: DataFrame) -> DataFrame:
+        return pairs if without is None else pairs.join(without, [left_key, right_key], "left_anti")
+
     vector = group_cols + [left_key]
     running = Window.partitionBy(*vector).orderBy(F.col(left_order).desc(), F.col("term")).rowsBetween(Window.unboundedPreceding, 0)
     square = F.col("weight") * F.col("weight")
@@ -146,7 +151,7 @@ def top_join(
         left.select(*vector, "term", "weight", F.sum(square).over(running).alias("_upto")).withColumn("_all", F.max("_upto").over(Window.partitionBy(*vector)))
     )
     rarer = placed.where((F.col("_upto") - square >= F.col("_all") / 2) | (F.col("_upto") == F.col("_all")))
-    good = best_per_left(shared_term_scores(rarer, right, group_cols, left_key, right_key), left_key, right_key, top)
+    good = best_per_left(allowed(shared_term_scores(rarer, right, group_cols, left_key, right_key)), left_key, right_key, top)
     exact = score_candidates(good.select(*vector, right_key), left, right, group_cols, left_key, right_key)
     least = F.greatest(F.min("cosine_score") - PREFIX_MARGIN, F.lit(0.0))
     floors = reliable_checkpoint(exact.groupBy(left_key).agg(F.when(F.count("*") >= top, least).otherwise(0.0).alias("_floor")))
@@ -156,7 +161,7 @@ def top_join(
     )
     set_aside = F.sqrt(F.greatest(F.min("_before") * (F.lit(1.0) - F.sum(F.col("_rw") * F.col("_rw"))), F.lit(0.0)))
     most = met.groupBy(*vector, right_key).agg((F.sum(F.col("_lw") * F.col("_rw")) + set_aside).alias("_most"), F.first("_floor").alias("_floor"))
-    candidates = most.where(F.col("_most") >= F.col("_floor")).select(*vector, right_key)
+    candidates = allowed(most.where(F.col("_most") >= F.col("_floor")).select(*vector, right_key))
     scored = score_candidates(candidates, left, right, group_cols, left_key, right_key).where(F.col("cosine_score") > 0)
     return best_per_left(scored, left_key, right_key, top)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexalign.operators.indicators import indicator_counts, indicator_index, indicator_mentions
+from lexalign.operators.indicators import indicator_counts, indicator_index, indicator_mentions, indicator_periods
+from lexalign.session import scratch_path
 from lexalign.sources import tables
 
 
@@ -21,3 +22,10 @@ def indicator_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_indicators_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known indicators that report texts mention, and whether the report also lists them."""
     return indicator_mentions(tables.reports(spark, data_dir))
+
+
+def indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each report listed each indicator, written as a history table."""
+    path = scratch_path(spark, "indicator-history")
+    indicator_periods(tables.reports(spark, data_dir), tables.changes(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)

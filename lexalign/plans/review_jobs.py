@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexalign.functions.text import WHITESPACE, segment_text, sentence_places
 from lexalign.operators.calibration import least_trusted_scores
-from lexalign.operators.matching import MatchRun, prepare_run, score_pairs
+from lexalign.operators.matching import MatchRun, label_pairs, prepare_run, score_pairs
 from lexalign.operators.ordinal import with_row_ordinal
 from lexalign.operators.similarity import SCORE_SLACK, score_candidates, shared_term_scores
 from lexalign.operators.tfidf import fit_single_corpus, fit_tfidf
@@ -200,3 +200,35 @@ def match_stability_across_runs(spark: SparkSession, data_dir: str, batch_size:
             (F.col("score_published") >= cut).alias("matched_published"),
         )
     )
+
+
+def evidence_passages(spark: SparkSession, data_dir: str, width: int = 2) -> DataFrame:
+    """Matches that lie close together in a report, joined into passages with the sentences around them."""
+    run = prepare_run(tables.reports(spark, data_dir), tables.phrases(spark, data_dir), batch_size=BATCH_SIZE)
+    found = reliable_checkpoint(label_pairs(run, score_pairs(run, THRESHOLD)).select("export_pos", "position", "report_id", "label_tec", "cosine_score"))
+    in_order = Window.partitionBy("export_pos").orderBy("position")
+    apart = F.col("position") - F.lag("position").over(in_order) > 2 * width + 1
+    passage = F.sum(F.when(apart, 1).otherwise(0)).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
+    last = run.sentences.groupBy("export_pos").agg(F.max("position").alias("last"))
+    passages = (
+        found.withColumn("passage", passage)
+        .groupBy("export_pos", "passage")
+        .agg(
+            F.greatest(F.min("position") - width, F.lit(0)).alias("first_position"),
+            (F.max("position") + width).alias("end"),
+            F.first("report_id").alias("report_id"),
+            F.count("*").alias("n_matches"),
+            F.countDistinct("position").alias("n_sentences"),
+            F.array_sort(F.collect_set(clean_label("label_tec"))).alias("labels"),
+            F.max("cosine_score").alias("max_score"),
+        )
+        .join(last, "export_pos")
+        .withColumn("last_position", F.least("end", "last"))
+    )
+    places = passages.select("export_pos", "first_position", F.explode(F.sequence("first_position", "last_position")).alias("position"))
+    texts = places.join(run.sentences.select("export_pos", "position", "sentence"), ["export_pos", "position"]).groupBy("export_pos", "first_position")
+    parts = F.array_sort(F.collect_list(F.struct("position", "sentence")))
+    joined = texts.agg(F.array_join(F.transform(parts, lambda p: p["sentence"]), " ").alias("passage"))
+    return passages.drop("passage").join(joined, ["export_pos", "first_position"]).select(
+        "export_pos", "first_position", "last_position", "report_id", "passage", "n_matches", "n_sentences", "labels", "max_score"
+    )
