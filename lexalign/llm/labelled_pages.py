@@ -6,6 +6,7 @@ The attribute ``LABEL`` says whether an element, with all below it, is main text
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 
 LABEL = "data-main"
@@ -65,10 +66,15 @@ def example_pages(count: int = 400, seed: int = 1) -> Iterator[str]:
         return f"<p>{words(pick.choice([3, 30, 120]))}</p>"
 
     for _ in range(count):
-        inner = [f"<h1>{words(12)}</h1>", *(passage() for _ in range(pick.randint(1, 12)))]
+        heading = [f"<h1>{words(12)}</h1>"] if pick.random() < 0.8 else []
+        inner = [*heading, *(passage() for _ in range(pick.randint(1, 12)))]
         for _ in range(pick.choice([0, 0, 1, 2])):
             inner.insert(pick.randint(1, len(inner)), around())
-        article = _element(pick.choice(ARTICLES), "".join(inner), 1)
+        bare = pick.random() < 0.25
+        if bare:  # parts of the article without an element around them
+            article = "".join(part if LABEL in part else re.sub("^<[a-z0-9]+", rf'\g<0> {LABEL}="1"', part) for part in inner)
+        else:
+            article = _element(pick.choice(ARTICLES), "".join(inner), 1)
         if pick.random() < 0.3:
             article = _element(pick.choice(["main", "div", "div.container", "div.wrapper", "div.page"]), article + "".join(around() for _ in range(pick.randint(0, 2))))
         before, after = ("".join(around() for _ in range(pick.randint(1, 4))) for _ in range(2))

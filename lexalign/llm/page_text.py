@@ -1,7 +1,8 @@
 """Main text of web pages by a tree-structured graphical model.
 
 Every block element of a page is a node that is content or not.  Its tag, class names and own text
-speak for either, and a child tends to be what its parent is.  Sum-product messages up and down the
+speak for either, and a child tends to be what its parent is: nearly always in a footer, less often in
+the body, which may hold an article's paragraphs without an element around them.  Sum-product messages up and down the
 tree give each node's probability; text of the blocks that are more likely content is kept.
 """
 
@@ -60,6 +61,8 @@ def parse(page: str) -> list[Node]:
     character references are decoded.
     """
     nodes, open_, words = [Node("page", "", -1)], [0], []
+    # How many elements of each kind are open, so that deep pages are not searched for what they lack.
+    still_open: Counter[str] = Counter()
     place, in_link, at = 0, False, 0
 
     def close_text() -> None:
@@ -75,6 +78,10 @@ def parse(page: str) -> list[Node]:
         if in_link:
             nodes[open_[-1]].linked += len(text.strip())
 
+    def leave(depth: int) -> None:
+        still_open.subtract(nodes[k].tag for k in open_[depth:])
+        del open_[depth:]
+
     for mark in MARKUP.finditer(page, 0, page.rfind(">") + 1):
         if mark.start() > at:
             say(page[at : mark.start()])
@@ -88,25 +95,28 @@ def parse(page: str) -> list[Node]:
             continue
         close_text()
         if mark["end"]:
-            if any(nodes[k].tag == tag for k in open_[1:]):
-                while nodes[open_.pop()].tag != tag:
-                    pass
+            if still_open[tag]:
+                depth = len(open_) - 1
+                while nodes[open_[depth]].tag != tag:
+                    depth -= 1
+                leave(depth)
             continue
         if nodes[open_[-1]].tag == "p":
-            open_.pop()
+            leave(-1)
         ended, shields = ENDS.get(tag, ((), ()))
-        for depth in range(len(open_) - 1, 0, -1):
-            if nodes[open_[depth]].tag in ended:
-                del open_[depth:]
-            elif nodes[open_[depth]].tag not in shields:
-                continue
-            break
+        if any(still_open[t] for t in ended):
+            depth = len(open_) - 1
+            while depth and nodes[open_[depth]].tag not in ended and nodes[open_[depth]].tag not in shields:
+                depth -= 1
+            if depth and nodes[open_[depth]].tag in ended:
+                leave(depth)
         names = " ".join("".join(n) for n in NAMES.findall(mark["rest"]))
         given = GIVEN.search(mark["rest"])
         above = nodes[open_[-1]].label
         nodes.append(Node(tag, names, open_[-1], int(given[1]) if given else above))
         if tag not in EMPTY:
             open_.append(len(nodes) - 1)
+            still_open[tag] += 1
     say(page[at:])
     close_text()
     return nodes
@@ -134,11 +144,25 @@ class Model:
                 states[state] += 1
                 seen[state].update(features(node))
                 if node.parent >= 0:
-                    pairs[nodes[node.parent].label or 0, state] += 1
+                    parent = nodes[node.parent]
+                    for kind in self._kinds(parent):
+                        pairs[kind, parent.label or 0, state] += 1
         self.speaks = {
             f: tuple((seen[s][f] + SMOOTHING) / (states[s] + 2 * SMOOTHING) for s in (0, 1)) for f in seen[0].keys() | seen[1].keys()
         }
-        self.follows = [[(pairs[a, b] + SMOOTHING) / (pairs[a, 0] + pairs[a, 1] + 2 * SMOOTHING) for b in (0, 1)] for a in (0, 1)]
+        # For each kind of parent the chances of a child's state given the parent's.
+        self.follows = {}
+        for kind in {k for k, _, _ in pairs} | {""}:
+            rows = [[pairs[kind, a, b] + SMOOTHING for b in (0, 1)] for a in (0, 1)]
+            self.follows[kind] = tuple(n / sum(row) for row in rows for n in row)
+
+    @staticmethod
+    def _kinds(parent: Node) -> tuple[str, str, str]:
+        """From the most special to the one that fits every element."""
+        return f"{parent.tag} {parent.names.lower()}", parent.tag, ""
+
+    def _ties(self, parent: Node) -> tuple[float, ...]:
+        return next(self.follows[k] for k in self._kinds(parent) if k in self.follows)
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Each node's probability of being content, by one pass up the tree and one down."""
@@ -150,10 +174,10 @@ class Model:
                 no, yes = no * a, yes * b
                 no, yes = no / (no + yes), yes / (no + yes)
             own.append([no, yes])
-        (nn, ny), (yn, yy) = self.follows
         up: list[tuple[float, float]] = [(1.0, 1.0)] * len(nodes)
         for k in range(len(nodes) - 1, 0, -1):
             no, yes = own[k]
+            nn, ny, yn, yy = self._ties(nodes[nodes[k].parent])
             a, b = nn * no + ny * yes, yn * no + yy * yes
             up[k] = a, b = a / (a + b), b / (a + b)
             above = own[nodes[k].parent]
@@ -164,6 +188,7 @@ class Model:
         out = [own[0][1]]
         for k in range(1, len(nodes)):
             p = out[nodes[k].parent]
+            nn, ny, yn, yy = self._ties(nodes[nodes[k].parent])
             a, b = (1 - p) / up[k][0], p / up[k][1]
             no, yes = own[k][0] * (a * nn + b * yn), own[k][1] * (a * ny + b * yy)
             out.append(yes / (no + yes))
