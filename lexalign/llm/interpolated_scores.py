@@ -29,6 +29,8 @@ from lexalign.session import reliable_checkpoint
 # The end of a text: a token of its own, and the context of the next text's first word.
 END = np.uint64(1)
 BATCH_TOKENS = 3_000_000
+# Tokens of a batch whose counts are held at a time, besides the rest of the last document.
+PART_TOKENS = 200_000
 # Tokens of the corpus for each block of hashes, and the fewest blocks.
 BLOCK_TOKENS = 4_000_000
 LEAST_BLOCKS = 64
@@ -89,15 +91,15 @@ class Pairs(NamedTuple):
     hashes: np.ndarray
     learned: np.ndarray
     place: np.ndarray
-    contexts: np.ndarray
 
 
 def _pairs(row: NamedTuple, tokens: np.ndarray) -> Pairs:
     words, sizes = np.frombuffer(row.words, np.uint64), np.frombuffer(row.sizes, np.uint32)
     contexts = np.roll(tokens, 1)  # every text ends in END, which is also the first word's context
     hashes, place = np.unique(mix(words[contexts] * GOLDEN + words[tokens]), return_inverse=True)
+    place = place.astype(np.uint32)
     learned = np.repeat(~np.frombuffer(row.held, bool), sizes)
-    return Pairs(hashes, np.bincount(place[learned], minlength=len(hashes)), place, contexts)
+    return Pairs(hashes, np.bincount(place[learned], minlength=len(hashes)).astype(np.uint32), place)
 
 
 def _blocks(hashes: np.ndarray, blocks: int) -> np.ndarray:
@@ -152,20 +154,27 @@ def _totals(packed: DataFrame, blocks: int, pairs: bool) -> DataFrame:
 
 
 class Counts(NamedTuple):
-    """For each token of a batch the counts of itself, its context and their pair."""
+    """Some documents of a batch, and for each of their tokens the counts of itself, its context and their pair."""
 
+    documents: slice
     word: np.ndarray
     context: np.ndarray
     pair: np.ndarray
 
 
-def _counts(row: NamedTuple) -> Counts:
-    tokens, words = _unpack(row.tokens, np.uint32), np.frombuffer(row.words, np.uint64)
-    found = _pairs(row, tokens)
+def _counts(row: NamedTuple) -> Iterator[Counts]:
+    """The counts of a batch, a few documents at a time, so that only one part is held in full."""
+    tokens, words, sizes = _unpack(row.tokens, np.uint32), np.frombuffer(row.words, np.uint64), np.frombuffer(row.sizes, np.uint32)
+    place = _pairs(row, tokens).place
     seen = np.empty(len(words))
     seen[np.argsort(words)] = np.concatenate([_unpack(t["totals"], np.uint64) for t in row.word_totals])
-    pairs = np.concatenate([_unpack(t["totals"], np.uint64) for t in row.pair_totals]).astype(float)
-    return Counts(seen[tokens], seen[found.contexts], pairs[found.place])
+    pairs = np.concatenate([_unpack(t["totals"], np.uint64) for t in row.pair_totals])
+    ends = np.cumsum(sizes, dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // PART_TOKENS)) + 1
+    for first, last in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
+        start, end = ends[first] - sizes[first], ends[last - 1]
+        part = tokens[start:end]
+        yield Counts(slice(first, last), seen[part], seen[np.roll(part, 1)], pairs[place[start:end]].astype(float))
 
 
 def _frequency(contexts: np.ndarray) -> np.ndarray:
@@ -183,11 +192,13 @@ def _observe(batches: Iterator[pd.DataFrame], total: int) -> Iterator[pd.DataFra
     """How often learned tokens have which estimates, each token left out of its own counts."""
     for batch in batches:
         for row in batch.itertuples():
-            learned = np.repeat(~np.frombuffer(row.held, bool), np.frombuffer(row.sizes, np.uint32))
-            word, context, pair = (np.maximum(c[learned] - 1, 0) for c in _counts(row))
-            follows, occurs = _class(pair / np.maximum(context, 1)), _class(word / max(1, total - 1))
-            cells, n = np.unique((_frequency(context) * CLASSES + follows) * CLASSES + occurs, return_counts=True)
-            yield pd.DataFrame({"cell": cells.astype("int64"), "n": n})
+            held, sizes = np.frombuffer(row.held, bool), np.frombuffer(row.sizes, np.uint32)
+            for documents, *counts in _counts(row):
+                learned = np.repeat(~held[documents], sizes[documents])
+                word, context, pair = (np.maximum(c[learned] - 1, 0) for c in counts)
+                follows, occurs = _class(pair / np.maximum(context, 1)), _class(word / max(1, total - 1))
+                cells, n = np.unique((_frequency(context) * CLASSES + follows) * CLASSES + occurs, return_counts=True)
+                yield pd.DataFrame({"cell": cells.astype("int64"), "n": n})
 
 
 def learn_weights(cells: np.ndarray, n: np.ndarray, even: float) -> np.ndarray:
@@ -206,17 +217,18 @@ def learn_weights(cells: np.ndarray, n: np.ndarray, even: float) -> np.ndarray:
 def _score(batches: Iterator[pd.DataFrame], total: int, distinct: int, weights: np.ndarray) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.itertuples():
-            word, context, pair = _counts(row)
-            sizes = np.frombuffer(row.sizes, np.uint32)
-            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(int)
-            base = np.log10((word + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-            mixed = weights[_frequency(context)]
-            chance = mixed[:, 0] * pair / np.maximum(context, 1) + mixed[:, 1] * word / max(1, total) + mixed[:, 2] / (distinct + 1)
-            yield pd.DataFrame({
-                "doc_id": pd.array(row.ids, "Int64"), "held_out": np.frombuffer(row.held, bool), "n_tokens": sizes.astype("int64"),
-                "n_known": np.add.reduceat((word > 0).astype("int64"), starts), "train_tokens": total,
-                "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(chance), starts),
-            })
+            ids, held = pd.array(row.ids, "Int64"), np.frombuffer(row.held, bool)
+            for documents, word, context, pair in _counts(row):
+                sizes = np.frombuffer(row.sizes, np.uint32)[documents].astype("int64")
+                starts = np.cumsum(sizes) - sizes
+                base = np.log10((word + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+                mixed = weights[_frequency(context)]
+                chance = mixed[:, 0] * pair / np.maximum(context, 1) + mixed[:, 1] * word / max(1, total) + mixed[:, 2] / (distinct + 1)
+                yield pd.DataFrame({
+                    "doc_id": ids[documents], "held_out": held[documents], "n_tokens": sizes,
+                    "n_known": np.add.reduceat((word > 0).astype("int64"), starts), "train_tokens": total,
+                    "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(chance), starts),
+                })
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
