@@ -47,7 +47,7 @@ def seeds_of(items: list[tuple[int, np.ndarray]], min_tile: int) -> Seeds:
     return Seeds(unique, np.append(first, len(every)), item[order], position[order], np.array([len(w) for _, w in items]), [i for i, _ in items])
 
 
-def _tiled(runs: list[tuple[int, int, int]], size: int) -> int:
+def _tiled(runs: list[tuple[int, int, int]], size: int, min_tile: int) -> int:
     """Words of an item under tiles; ``runs`` are (length, start in item, start in document)."""
     queue = [(-n, i, j) for n, i, j in runs]
     heapq.heapify(queue)
@@ -63,7 +63,7 @@ def _tiled(runs: list[tuple[int, int, int]], size: int) -> int:
             taken.append((j, j - n))
             continue
         for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-            if b - a >= MIN_TILE:
+            if b - a >= min_tile:
                 heapq.heappush(queue, (a - b, i + a, j + a))
     return int(marked.sum())
 
@@ -92,7 +92,7 @@ def overlaps(words: np.ndarray, seeds: Seeds, min_tile: int, min_coverage: float
         needed = min_coverage * size
         if lengths[a:b].sum() < needed:
             continue
-        covered = _tiled(list(zip(lengths[a:b].tolist(), i[a:b].tolist(), j[a:b].tolist(), strict=True)), size)
+        covered = _tiled(list(zip(lengths[a:b].tolist(), i[a:b].tolist(), j[a:b].tolist(), strict=True)), size, min_tile)
         if covered >= needed:
             found.append((int(item[a]), covered))
     return found
@@ -149,12 +149,13 @@ def leaked_items(
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item.
 
-    Texts are told apart by their hash, so ids may be null or stand for several texts.
+    Texts are told apart by their hash, so ids may be null or stand for several texts.  Columns may have
+    any names; repeated rows and null texts stay.
     """
     text_hash = F.xxhash64("text")
     found = leaked_items(docs.select(text_hash.alias("doc_id"), "text"), benchmark)
     leaks = found.select(F.col("doc_id").alias("text_hash")).distinct()
-    return docs.withColumn("text_hash", text_hash).join(leaks, "text_hash", "left_anti").select(*docs.columns)
+    return docs.select(F.struct("*").alias("row"), text_hash.alias("text_hash")).join(leaks, "text_hash", "left_anti").select("row.*")
 
 
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,9 @@ def train(labelled: DataFrame, max_documents: int = 5_000) -> tuple[list[str], n
     text.  The model has ``CELLS`` numbers for each language, so it fits in memory at any scale.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    # Copies of a text are chosen or left together, so shares come from the number of distinct texts.
+    counted = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.01).alias("texts"))
+    counts = {r["lang"]: r["texts"] for r in counted.collect()}
     languages = sorted(counts)
     if not languages:
         return [], np.empty((CELLS, 0), np.float32)
@@ -67,7 +69,7 @@ def train(labelled: DataFrame, max_documents: int = 5_000) -> tuple[list[str], n
             yield pd.DataFrame({"lang": lang, "cell": cells, "n": own[cells]})
 
     found = (
-        chosen.select("text", "lang").mapInPandas(count, "lang string, cell long, n long")
+        chosen.select("text", "lang").distinct().mapInPandas(count, "lang string, cell long, n long")
         .groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
     )
     table = np.full((CELLS, len(languages)), SMOOTHING)
@@ -139,13 +141,16 @@ def identify(docs: DataFrame, languages: list[str], model: np.ndarray, keep: lis
 def with_a_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those that have no language: no text, or no letter in it.
 
-    Where no document is labelled nothing can be told, and all stay.
+    A document whose ``lang`` is null gets its main language; other labels stay.  Where no document is
+    labelled nothing can be told, and all stay as they are.
     """
     languages, model = train(docs)
     if not languages:
         return docs
     rows = docs.select(F.struct("*").alias("whole_row"), "text")
-    return identify(rows, languages, model, ["whole_row"]).where(F.col("lang_pred") != UNDETERMINED).select("whole_row.*")
+    return identify(rows, languages, model, ["whole_row"]).where(F.col("lang_pred") != UNDETERMINED).select(
+        *(F.coalesce(F.col("whole_row").getField(c), "lang_pred").alias(c) if c == "lang" else F.col("whole_row").getField(c).alias(c) for c in docs.columns)
+    )
 
 
 def is_held_out(folds: int) -> Column:

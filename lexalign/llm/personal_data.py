@@ -137,10 +137,6 @@ def labelled_spans(strict: DataFrame, loose: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
-
-
 class Judge:
     """Trees that score candidates, and the score from which they are redacted."""
 
@@ -184,8 +180,7 @@ def find_personal_data(docs: DataFrame, keep: list[str], max_training_rows: int
     rows = reliable_checkpoint(
         docs.select(F.monotonically_increasing_id().alias("row_no"), F.struct(*keep).alias("row"), strict_spans(text).alias("strict"), loose_spans(text).alias("loose"))
     )
-    open_ = F.filter("loose", lambda s: ~_overlaps(s, F.col("strict")))
-    loose = rows.select("row_no", F.explode(open_).alias("span"))
+    loose = rows.select("row_no", F.explode(sp.apart_from(F.col("loose"), F.col("strict"))).alias("span"))
     pick = F.pmod(F.xxhash64("span.value", "span.before"), F.lit(1 << 20)).alias("pick")
     labelled = labelled_spans(rows.select(F.explode("strict").alias("span")), loose).select("*", pick)
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}

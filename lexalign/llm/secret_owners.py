@@ -1,7 +1,8 @@
 """Secrets in texts, told from copied examples by who holds them.
 
 Candidates are found by format.  The hash of each candidate is then counted over the whole corpus:
-a value that many owners hold is a published example, one that stays with its owner looks live.
+a value that many owners or many repositories hold is a published example, one that stays with few
+looks live.
 Formats that are less certain count as secrets only when they look live.
 """
 
@@ -25,6 +26,7 @@ SERVICE = (
 BASE_KINDS = ["assign", "access", "hex"]
 KINDS = [*BASE_KINDS, "service"]
 MAX_OWNERS = 2
+MAX_REPOSITORIES = 20
 REDACTED = "[SECRET]"
 
 
@@ -45,11 +47,11 @@ def secret_value(span: Column) -> Column:
     return F.when(span["kind"] == "assign", F.regexp_extract(span["value"], ASSIGNED, 2)).otherwise(span["value"])
 
 
-def find_secrets(docs: DataFrame, keep: list[str], repository: str, owner: str, max_owners: int = MAX_OWNERS) -> DataFrame:
+def find_secrets(docs: DataFrame, keep: list[str], repository: str, owner: str, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """The columns ``keep`` with ``found``: spans with ``owners``, ``repositories`` and ``live``.
 
-    A candidate is live-looking when at most ``max_owners`` owners hold its value; null is an
-    owner, and a repository, of its own.  Spans of the kind ``service`` stay only when they do.
+    A candidate is live-looking when at most ``max_owners`` owners hold its value, in at most
+    ``max_repositories`` repositories; null is an owner, and a repository, of its own.  Spans of the kind ``service`` stay only when they do.
     Texts that are null or empty have none.  Every row is kept, repeated rows too.
     """
     rows = reliable_checkpoint(
@@ -70,7 +72,7 @@ def find_secrets(docs: DataFrame, keep: list[str], repository: str, owner: str,
     )
     judged = (
         each.join(holders, "hash")
-        .withColumn("live", F.col("owners") <= max_owners)
+        .withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
         .where((F.col("span.kind") != "service") | F.col("live"))
         .groupBy("row_no")
         .agg(F.collect_list(F.struct("span.*", "hash", "owners", "repositories", "live")).alias("found"))
@@ -80,26 +82,40 @@ def find_secrets(docs: DataFrame, keep: list[str], repository: str, owner: str,
     )
 
 
+def _redacted(text: Column, secrets: Column) -> Column:
+    """``text`` with the places ``secrets`` (``start``, ``end``, by start) replaced; overlapping ones as one."""
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(done: Column, secret: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, secret["start"] - done["at"])
+        out = F.when(secret["start"] >= done["at"], F.concat(done["out"], gap, F.lit(REDACTED))).otherwise(done["out"])
+        return F.struct(F.greatest(done["at"], secret["end"]).alias("at"), out.alias("out"))
+
+    return F.aggregate(secrets, begin, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
 def redact_live_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
-    """``docs`` with every live-looking credential replaced; copied examples and clean texts stay."""
-    text_hash = F.xxhash64("text").alias("text_hash")
-    marked = find_secrets(docs.select("*", text_hash), list(dict.fromkeys([repository, owner, "text_hash"])), repository, owner)
-    live = F.transform(F.filter("found", lambda s: s["live"]), secret_value)
-    keys = [repository, owner, "text_hash"]
-    found = marked.select(*keys, F.array_sort(F.array_distinct(live), lambda a, b: F.length(b) - F.length(a)).alias("live"))
-    found = found.where(F.size("live") > 0).dropDuplicates(keys)
-    left = docs.select("*", text_hash)
+    """``docs`` with every live-looking credential replaced where it was found.
+
+    The name a credential is assigned to stays, and so do copied examples, the same word elsewhere in
+    the text, and clean texts.  ``n_chars``, if there, follows the text.  Columns may have any names;
+    every row stays, repeated rows and null texts too.
+    """
+    keys = ["repository", "owner", "text_hash"]
+    keyed = [F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.xxhash64("text").alias("text_hash")]
+    marked = find_secrets(docs.select(*keyed, "text"), keys, "repository", "owner")
+    # The credential is the end of its span.
+    place = F.transform(
+        F.filter("found", lambda s: s["live"]), lambda s: F.struct((s["end"] - F.length(secret_value(s))).alias("start"), s["end"].alias("end"))
+    )
+    found = marked.select(*keys, F.array_sort(place).alias("live")).where(F.size("live") > 0).dropDuplicates(keys)
+    left = docs.select(F.struct("*").alias("row"), *keyed, F.col("text").alias("content"))
     same = [left[k].eqNullSafe(found[k]) for k in keys]
-    cleaned = F.aggregate("live", F.col("text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
-    out = left.join(found.select(*keys, "live"), same[0] & same[1] & same[2], "left")
-    text = F.when(F.col("live").isNull(), F.col("text")).otherwise(cleaned)
-    columns = [
-        text.alias(c) if c == "text"
-        else F.when(F.col("live").isNull(), left[c]).otherwise(F.length(cleaned)).alias(c) if c == "n_chars"
-        else left[c]
-        for c in docs.columns
-    ]
-    return out.select(*columns)
+    out = left.join(found, same[0] & same[1] & same[2], "left").select(
+        "row", F.when(F.col("live").isNull(), F.col("content")).otherwise(_redacted(F.col("content"), F.col("live"))).alias("text"), F.col("live").isNotNull().alias("changed")
+    )
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("changed"), F.length("text")).otherwise(F.col("row").getField("n_chars")) if "n_chars" in docs.columns else None}
+    return out.select(*(new[c].alias(c) if c in new else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
