@@ -26,19 +26,20 @@ MIN_COUNT = 3
 LEAD = 2
 
 
-def document_words(docs: DataFrame) -> DataFrame:
-    """``doc_id, word`` of every run of letters in ``doc_id, text``, A-Z as a-z; null texts have none."""
+def document_words(docs: DataFrame, min_chars: int = 1) -> DataFrame:
+    """``doc_id, word`` of every long enough run of letters in ``doc_id, text``, A-Z as a-z; null texts have none."""
     runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("word"))
-    return runs.select("doc_id", ascii_lower(F.col("word")).alias("word"))
+    return runs.where(F.length("word") >= min_chars).select("doc_id", ascii_lower(F.col("word")).alias("word"))
 
 
 def word_counts(words: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MIN_COUNT) -> DataFrame:
     """``word, n`` of every ``word`` that is long and frequent enough.
 
-    Occurrences are counted before they are shuffled, so a very frequent word is no hot key.
+    Occurrences are counted before they are shuffled, so a very frequent word is no hot key.  Lengths
+    are looked at last, once for each word instead of once for each occurrence.
     """
-    met = words.where(F.length("word") >= min_chars).groupBy("word").agg(F.count("*").alias("n"))
-    return met.where(F.col("n") >= min_count)
+    met = words.groupBy("word").agg(F.count("*").alias("n"))
+    return met.where(F.when(F.col("n") >= min_count, F.length("word")).otherwise(0) >= min_chars)
 
 
 def rotations(words: DataFrame) -> DataFrame:
@@ -71,6 +72,8 @@ def neighbours(words: DataFrame) -> DataFrame:
     me = F.struct("n", (-F.col("place")).alias("minus_place"))
     scanned = (
         rotations(words)
+        .withColumn("members", F.count("*").over(group))
+        .where("members > 1")  # most rotations are alone
         .withColumn("me", me)
         .withColumn("top", F.max(F.when(F.col("skips"), F.col("me"))).over(group))
         .withColumn("second", F.max(F.when(F.col("skips") & (F.col("me") != F.col("top")), F.col("me"))).over(group))
@@ -109,7 +112,8 @@ def spelling_groups(counts: DataFrame, lead: int = LEAD) -> DataFrame:
     most frequent near word (the first in code-point order where several are), if it is ``lead``
     times as frequent; else null.  ``root`` follows forms to the last.  No words give no rows.
     """
-    words = reliable_checkpoint(with_row_ordinal(counts, ["word"], "place"))
+    # Sorting looks at its input twice; the counts are stored so that texts are read once.
+    words = reliable_checkpoint(with_row_ordinal(reliable_checkpoint(counts), ["word"], "place"))
     near = neighbours(words)
     judged = reliable_checkpoint(
         words.join(near, "place", "left").select(
