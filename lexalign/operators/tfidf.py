@@ -22,16 +22,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexalign.functions.text import extract_terms
 
+# Sentences that are counted and scored in one task.
+BLOCK = 5000
+
 
 @dataclass
 class TfidfFit:
     """The fitted long tables of one matching run.
 
+    ``sentence_blocks``: batch_id, block, sentence_ord, terms (all of a sentence, in a list), with the
+    sentences of a block in one partition.
     ``sentence_terms``: batch_id, sentence_ord, term, tf.
     ``sentence_weights``: batch_id, sentence_ord, term, tf, pdf, idf, weight.
     ``phrase_terms``: phrase_row, term, tf (the same in every batch).
@@ -44,6 +49,7 @@ class TfidfFit:
     ``n_phrases``: number of phrase rows in every batch corpus.
     """
 
+    sentence_blocks: DataFrame
     sentence_terms: DataFrame
     sentence_weights: DataFrame
     phrase_terms: DataFrame
@@ -67,13 +73,32 @@ def idf_expr(n, df):
     return F.log((F.lit(1.0) + n) / (F.lit(1.0) + df)) + F.lit(1.0)
 
 
+def term_blocks(texts: DataFrame, block: Column, key: str, text: str) -> DataFrame:
+    """``batch_id, block, key, terms``: term lists of lowercased texts, each block in one partition.
+
+    Terms are counted and scored inside a block, so the many rows of single terms are never written.
+    """
+    return (
+        texts.select("batch_id", block.alias("block"), key, extract_terms(text).alias("terms"))
+        .repartition("batch_id", "block")
+        .groupBy("batch_id", "block", key)
+        .agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    )
+
+
 def fit_tfidf(sentences: DataFrame, phrases: DataFrame) -> TfidfFit:
     """Fit TF-IDF for every batch corpus.
 
     ``sentences``: batch_id, sentence_ord, sentence (already lowercased).
     ``phrases``: phrase_row, sentence (lowercased, non-null; repeats are separate rows).
     """
-    stf = term_counts(sentences, ["batch_id", "sentence_ord"], "sentence")
+    blocks = term_blocks(sentences, F.floor(F.col("sentence_ord") / BLOCK), "sentence_ord", "sentence")
+    stf = (
+        blocks.select("batch_id", "block", "sentence_ord", F.explode("terms").alias("term"))
+        .groupBy("batch_id", "block", "sentence_ord", "term")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("tf"))
+        .drop("block")
+    )
     ptf = term_counts(phrases, ["phrase_row"], "sentence")
     n_phrases = phrases.count()
 
@@ -82,7 +107,8 @@ def fit_tfidf(sentences: DataFrame, phrases: DataFrame) -> TfidfFit:
         F.count(F.lit(1)).cast("bigint").alias("n_sentences")
     ).withColumn("n", F.col("n_sentences") + F.lit(n_phrases))
 
-    sdf = stf.groupBy("batch_id", "term").agg(F.count(F.lit(1)).cast("bigint").alias("sdf"))
+    held = blocks.select("batch_id", F.explode(F.array_distinct("terms")).alias("term"))
+    sdf = held.groupBy("batch_id", "term").agg(F.count(F.lit(1)).cast("bigint").alias("sdf"))
     stats = (
         sdf.join(pdf, "term", "left")
         .withColumn("pdf", F.coalesce("pdf", F.lit(0)).cast("bigint"))
@@ -140,6 +166,7 @@ def fit_tfidf(sentences: DataFrame, phrases: DataFrame) -> TfidfFit:
         )
     )
     return TfidfFit(
+        sentence_blocks=blocks,
         sentence_terms=stf,
         sentence_weights=sentence_weights,
         phrase_terms=ptf,
