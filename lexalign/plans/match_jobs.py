@@ -21,10 +21,11 @@ from lexalign.operators.matching import (
     match_phrases,
     prepare_run,
     score_pairs,
+    scored_pairs,
 )
 from lexalign.operators.ordinal import with_row_ordinal
 from lexalign.operators.sentences import segment_reports
-from lexalign.operators.similarity import SCORE_SLACK, score_candidates, shared_term_scores, top_join
+from lexalign.operators.similarity import SCORE_SLACK, score_candidates, top_join
 from lexalign.session import reliable_checkpoint
 from lexalign.sources import tables
 
@@ -251,16 +252,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nonzero_batch_scores(run: MatchRun) -> DataFrame:
-    """Every phrase-sentence pair of a batch that shares a term, with its cosine."""
-    return shared_term_scores(
-        run.fit.phrase_weights, run.fit.sentence_weights, ["batch_id"], "phrase_row", "sentence_ord"
-    )
-
-
 def match_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of all non-zero batch cosine scores in bins of 0.05."""
-    scores = nonzero_batch_scores(batched_run(spark, data_dir)).where(F.col("cosine_score") > 1e-12)
+    scores = scored_pairs(batched_run(spark, data_dir), 0.0).where(F.col("cosine_score") > 1e-12)
     s = F.col("cosine_score")
     bin_start = F.when(s >= F.lit(1.0 - SCORE_SLACK), F.lit(1.0)).otherwise(
         F.floor((s + F.lit(SCORE_SLACK)) * 20) / 20.0
