@@ -29,17 +29,3 @@ def runs(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFr
             held.append(batch.iloc[start:end])
     if held:
         yield pd.concat(held)
-
-
-def least_linked(x: np.ndarray, y: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` things the least one reachable by the links ``x``-``y``."""
-    group = np.arange(count)
-    while True:
-        new = group.copy()
-        least = np.minimum(group[x], group[y])
-        np.minimum.at(new, x, least)
-        np.minimum.at(new, y, least)
-        new = new[new]
-        if (new == group).all():
-            return group
-        group = new

@@ -17,9 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexalign.llm.grouping import least_linked, runs
+from lexalign.llm.grouping import runs
 from lexalign.llm.words import GOLDEN, WordHashes, mix, utf8, windows
-from lexalign.operators.graph import connected_components
+from lexalign.operators.graph import connected_components, least_linked
 from lexalign.session import reliable_checkpoint
 
 TOKENS = 128

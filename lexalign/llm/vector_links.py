@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexalign.llm.grouping import least_linked
-from lexalign.operators.graph import connected_components
+from lexalign.operators.graph import connected_components, least_linked
 from lexalign.session import reliable_checkpoint
 
 TILE = 1024
