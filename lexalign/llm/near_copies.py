@@ -107,30 +107,30 @@ def _grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": nodes.view(np.int64), "no": batch["no"].to_numpy()[rows]})
 
 
-def _leaves(classes: DataFrame) -> DataFrame:
-    """``node, part, no``: texts that meet in small nodes, or in parts of those that never got small."""
+def _leaves(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, no`` of texts that meet in small nodes, and links ``src, dst`` of those in nodes that never got small.
+
+    Such a node is mostly one group of near copies.  All its texts are linked to one of them, so that
+    they share a cluster and are compared there on their full sets.
+    """
     sketches, depth, leaves = classes.select("no", "tokens"), FIRST_DEPTH, None
     reached = sketches.mapInPandas(_plant, "node long, no long")
     while True:
         reached = reliable_checkpoint(reached)
-        sizes = reliable_checkpoint(reached.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"))
+        sizes = reliable_checkpoint(reached.groupBy("node").agg(F.count("*").alias("n"), F.min("no").alias("least")).where("n > 1"))
         met = reached.join(sizes, "node")
-        last = depth >= LAST_DEPTH
-        # Two ways to cut large nodes, the same in all of them, so that the same texts meet again.
-        parts = F.pow(2, F.ceil(F.log2(F.col("n") / LEAF))).cast("long")
-        part = F.when(F.col("n") > LEAF, F.pmod(F.xxhash64("no", F.pmod("node", F.lit(2))), parts)).otherwise(0)
-        small = met.where(F.lit(last) | (F.col("n") <= LEAF)).select("node", part.alias("part"), "no")
+        small, large = met.where(F.col("n") <= LEAF).select("node", "no"), met.where(F.col("n") > LEAF)
         leaves = small if leaves is None else leaves.unionByName(small)
-        if last or sizes.where(F.col("n") > LEAF).isEmpty():
-            return leaves
-        reached = met.where(F.col("n") > LEAF).join(sketches, "no").select("node", "no", "tokens").mapInPandas(_grow, "node long, no long")
+        if depth >= LAST_DEPTH or sizes.where(F.col("n") > LEAF).isEmpty():
+            return leaves, large.where("no != least").select(F.col("no").alias("src"), F.col("least").alias("dst"))
+        reached = large.join(sketches, "no").select("node", "no", "tokens").mapInPandas(_grow, "node long, no long")
         depth += MORE_DEPTH
 
 
 def _alike(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
     """Links that hold together the texts of a leaf whose tokens agree often enough."""
     out: list[pd.DataFrame] = []
-    for group in runs(batches, ["node", "part"]):
+    for group in runs(batches, ["node"]):
         if len(group) < 2:
             continue
         group = group.sort_values("no")  # leaves that share texts then mostly link them to the same one
@@ -251,9 +251,10 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
 
 def _clusters(classes: DataFrame, least: float) -> DataFrame:
-    """``no, cluster`` of the texts whose tokens agree with another's in a share of ``least``."""
-    met = _leaves(classes).join(classes.select("no", "tokens"), "no").repartition("node", "part").sortWithinPartitions("node", "part")
-    alike = reliable_checkpoint(met.mapInPandas(lambda batches: _alike(batches, least), "src long, dst long").distinct())
+    """``no, cluster`` of texts whose tokens agree with another's in a share of ``least``, or that stay together in a large node."""
+    leaves, links = _leaves(classes)
+    met = leaves.join(classes.select("no", "tokens"), "no").repartition("node").sortWithinPartitions("node")
+    alike = reliable_checkpoint(met.mapInPandas(lambda batches: _alike(batches, least), "src long, dst long").unionByName(links).distinct())
     return connected_components(alike.select(F.explode(F.array("src", "dst")).alias("id")), alike).toDF("no", "cluster")
 
 

@@ -53,6 +53,13 @@ def test_clusters_compared_in_parts_lose_no_link(spark, monkeypatch):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == expected(rows, 2)
 
 
+def test_no_pair_is_lost_in_nodes_that_stay_large(spark, monkeypatch):
+    monkeypatch.setattr(nc, "LEAF", 1)
+    rows = [(k, f"{prose(k // 2, 100)}{' more' * (k % 2)}") for k in range(60)]
+    found = nc.near_copies(documents(spark, rows), 2).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == expected(rows, 2)
+
+
 def test_texts_that_share_a_frame_are_compared_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(nc, "PART", 20)
     largest, links = [], nc._links
