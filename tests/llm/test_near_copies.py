@@ -84,3 +84,9 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 7, 9]
     assert nc.without_near_copies(docs.limit(0)).count() == 0
+
+
+def test_no_near_copy_stays_from_nodes_that_stay_large(spark, monkeypatch):
+    monkeypatch.setattr(nc, "LEAF", 1)
+    rows = [(k, f"{prose(k // 2, 100)}{' more' * (k % 2)}") for k in range(60)]
+    assert sorted(r.doc_id for r in nc.without_near_copies(documents(spark, rows)).collect()) == list(range(0, 60, 2))
