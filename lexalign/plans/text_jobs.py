@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexalign.functions.text import count_terms, normalize_text, segment_text, word_tokens
+from lexalign.functions.text import by_few_texts, count_terms, normalize_text, segment_text, word_tokens
 from lexalign.operators.matching import prepare_phrases
 from lexalign.operators.sentences import assign_batches, segment_reports, surrounding_in_batch
 from lexalign.operators.tfidf import term_counts
@@ -114,13 +114,7 @@ def segment_with_splitter(
     The function runs on Arrow batches in a pandas UDF; null text gives no sentence.  Use it
     when a trained segmenter must replace the built-in rule.
     """
-    import pandas as pd
-
-    def split_all(texts):
-        return texts.map(lambda t: None if t is None else list(splitter(t)))
-
-    split_all.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    apply_splitter = F.pandas_udf(split_all, "array<string>")
+    apply_splitter = by_few_texts(lambda text: list(splitter(text)))
     return reports.where(F.col(text_col).isNotNull()).select(
         "export_pos",
         F.col(id_col).alias("report_id"),
