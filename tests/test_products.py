@@ -35,7 +35,8 @@ def test_pairs_are_added_up_in_blocks_and_complete(spark, threshold):
     phrases = [" ".join(pick.choices(WORDS, k=3)) for _ in range(12)]
     reports = spark.createDataFrame([(i, str(i), t) for i, t in enumerate(texts)], "export_pos long, report_oid string, text string")
     labelled = spark.createDataFrame([(i, "T1", p) for i, p in enumerate(phrases)], "phrase_row long, label_tec string, sentence string")
-    pairs = scored_pairs(prepare_run(reports, labelled, batch_size=15), threshold)
+    run = prepare_run(reports, labelled, batch_size=15)
+    pairs = scored_pairs(run, threshold)
     assert "FlatMapCoGroupsInArrow" in pairs._jdf.queryExecution().toString()
 
     wanted = {}
@@ -50,3 +51,7 @@ def test_pairs_are_added_up_in_blocks_and_complete(spark, threshold):
                 if score > 0 and score >= threshold - 1e-9:
                     wanted[j, start + i] = round(score, 9)
     assert {(r["phrase_row"], r["sentence_ord"]): round(r["cosine_score"], 9) for r in pairs.collect()} == wanted
+
+    some = set(list(wanted)[::3])
+    asked = spark.createDataFrame([*some, (99, 0)], "phrase_row long, sentence_ord long")
+    assert {(r["phrase_row"], r["sentence_ord"]) for r in scored_pairs(run, threshold, asked).collect()} == some
