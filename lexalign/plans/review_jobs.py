@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from lexalign.functions.text import WHITESPACE, segment_text, sentence_places
 from lexalign.operators.calibration import least_trusted_scores
-from lexalign.operators.matching import MatchRun, label_pairs, prepare_run, score_pairs
+from lexalign.operators.matching import MatchRun, label_pairs, prepare_run, score_pairs, scored_pairs
 from lexalign.operators.ordinal import with_row_ordinal
-from lexalign.operators.similarity import SCORE_SLACK, score_candidates, shared_term_scores
+from lexalign.operators.similarity import SCORE_SLACK, shared_term_scores
 from lexalign.operators.tfidf import fit_single_corpus, fit_tfidf
 from lexalign.plans.estimate_jobs import clean_label, labelled_phrases
 from lexalign.plans.match_jobs import BATCH_SIZE, SWEEP, THRESHOLD, labelled_matches
@@ -156,9 +156,7 @@ def locate_matches_in_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pair_scores(run: MatchRun, places: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     """The cosine of ``pairs`` (``phrase_row, export_pos, position``) in a run, as column ``name``."""
     asked = pairs.join(places, ["export_pos", "position"])
-    scores = score_candidates(
-        asked.select("batch_id", "phrase_row", "sentence_ord"), run.fit.phrase_weights, run.fit.sentence_weights, ["batch_id"], "phrase_row", "sentence_ord"
-    )
+    scores = scored_pairs(run, 0.0, asked.select("phrase_row", "sentence_ord"))
     return scores.join(places.drop("batch_id"), "sentence_ord").select("phrase_row", "export_pos", "position", F.col("cosine_score").alias(name))
 
 
