@@ -16,14 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexalign.operators.products import text_join
+from lexalign.operators.products import counted_text_join
 from lexalign.operators.sentences import (
     assign_batches,
     neighbour_text,
     require_columns,
     segment_reports,
 )
-from lexalign.operators.tfidf import TfidfFit, fit_tfidf
+from lexalign.operators.tfidf import TfidfFit, fit_tfidf, phrase_term_idf
 from lexalign.session import reliable_checkpoint
 
 MATCH_COLUMNS = [
@@ -111,7 +111,8 @@ def scored_pairs(run: MatchRun, threshold: float, wanted: DataFrame | None = Non
     ``wanted`` (``phrase_row, sentence_ord``) leaves only these pairs.
     """
     fit = run.fit
-    return text_join(fit.sentence_blocks, fit.term_stats, fit.phrase_weights, "phrase_row", "sentence_ord", threshold, wanted)
+    others = fit.term_stats.where("pdf = 0")
+    return counted_text_join(fit.sentence_blocks, others, fit.phrase_terms, phrase_term_idf(fit), "phrase_row", "sentence_ord", threshold, wanted)
 
 
 def label_pairs(run: MatchRun, pairs: DataFrame) -> DataFrame:

@@ -78,12 +78,18 @@ def score_texts(index: pa.Table, texts: pa.Table, least: float) -> tuple[np.ndar
     """Places in ``texts``, keys and cosines of the pairs of a text and an indexed vector at ``least``.
 
     ``index`` has a row for each ``term`` that counts: its ``idf`` and the vectors that hold it, as a
-    list ``held`` of ``key`` and ``weight``.  ``texts`` have a list of ``terms``, repeats kept.
+    list ``held`` of ``key`` and ``weight``, or of ``key`` and ``tf`` if it has all terms of these
+    vectors.  ``texts`` have a list of ``terms``, repeats kept.
     """
     row, term, weight = unit_vectors(index, texts)
     holder, held = flat(index["held"])
     keys, other = np.unique(held.field("key").to_numpy(), return_inverse=True)
-    holders = np.bincount(holder, minlength=len(index)), other, held.field("weight").to_numpy()
+    if held.type.get_field_index("tf") < 0:
+        held_weight = held.field("weight").to_numpy()
+    else:
+        held_weight = held.field("tf").to_numpy() * index["idf"].to_numpy()[holder]
+        held_weight = held_weight / np.sqrt(np.bincount(other, held_weight * held_weight))[other]
+    holders = np.bincount(holder, minlength=len(index)), other, held_weight
     text, key, score = found_pairs(products((row, term, weight), len(texts), holders, len(keys), least))
     return text, keys[key], score
 
@@ -94,28 +100,57 @@ def text_blocks(texts: DataFrame, key: str, text: str, size: int) -> DataFrame:
     return term_blocks(texts.withColumn("batch_id", F.lit(0).cast("long")), F.pmod(F.xxhash64(key), F.lit(blocks)), key, text)
 
 
-def text_join(blocks: DataFrame, idf: DataFrame, vectors: DataFrame, vector_key: str, text_key: str, threshold: float, wanted: DataFrame | None = None) -> DataFrame:
+def text_join(blocks: DataFrame, idf: DataFrame, vectors: DataFrame, vector_key: str, text_key: str, threshold: float) -> DataFrame:
     """``batch_id, vector_key, text_key, cosine_score`` of every vector and text of a batch at ``threshold``.
 
     ``blocks``: batch_id, block, text_key, terms.  ``idf``: batch_id, term, idf; a text's other terms do
     not count.  ``vectors``: batch_id, vector_key (a long), term, weight, of unit length.  Each block
-    gets the vectors' weights for its own terms only.  With ``wanted`` (``vector_key, text_key``) other
-    pairs are left out.
+    gets the vectors' weights for its own terms only.
     """
-    if wanted is not None:
-        blocks = blocks.join(wanted.groupBy(text_key).agg(F.collect_set(vector_key).alias("wanted")).hint("merge"), text_key)
     held = vectors.groupBy("batch_id", "term").agg(F.collect_list(F.struct(F.col(vector_key).alias("key"), "weight")).alias("held"))
-    terms = blocks.select("batch_id", "block", F.explode(F.array_distinct("terms")).alias("term")).distinct()
     index = (
-        terms.join(idf.select("batch_id", "term", "idf").hint("merge"), ["batch_id", "term"])
+        block_terms(blocks)
+        .join(idf.select("batch_id", "term", "idf").hint("merge"), ["batch_id", "term"])
         .join(held.hint("merge"), ["batch_id", "term"], "left")
         .select("batch_id", "block", "term", "idf", "held")
     )
-    texts = blocks.where(F.size("terms") > 0).select(F.col("batch_id").alias("in_batch"), F.col("block").alias("in_block"), F.col(text_key).alias("text"), "terms", *blocks.columns[4:])
+    return score_blocks(index, blocks, vector_key, text_key, threshold)
+
+
+def block_terms(blocks: DataFrame) -> DataFrame:
+    return blocks.select("batch_id", "block", F.explode(F.array_distinct("terms")).alias("term")).distinct()
+
+
+def counted_text_join(
+    blocks: DataFrame, idf: DataFrame, counts: DataFrame, counts_idf: DataFrame, vector_key: str, text_key: str, threshold: float, wanted: DataFrame | None = None
+) -> DataFrame:
+    """As ``text_join``, for vectors that hold the same terms in every batch but weigh them by its ``idf``.
+
+    ``counts``: vector_key (a long), term, tf.  ``counts_idf``: batch_id, term, idf of all their terms in
+    every batch; ``idf`` has the other terms.  Each block gets the counts and weighs them itself, so
+    weights that differ from batch to batch are never written.  With ``wanted`` (``vector_key,
+    text_key``) other pairs are left out.
+    """
+    if wanted is not None:
+        blocks = blocks.join(wanted.groupBy(text_key).agg(F.collect_set(vector_key).alias("wanted")).hint("merge"), text_key)
+    held = counts.groupBy("term").agg(F.collect_list(F.struct(F.col(vector_key).alias("key"), "tf")).alias("held"))
+    spots = blocks.select("batch_id", "block").distinct()
+    own = counts_idf.join(spots, "batch_id").join(held.hint("merge"), "term").select("batch_id", "block", "term", "idf", "held")
+    others = block_terms(blocks).join(idf.select("batch_id", "term", "idf").hint("merge"), ["batch_id", "term"])
+    index = own.unionByName(others.withColumn("held", F.lit(None).cast(own.schema["held"].dataType)))
+    return score_blocks(index, blocks, vector_key, text_key, threshold)
+
+
+def score_blocks(index: DataFrame, blocks: DataFrame, vector_key: str, text_key: str, threshold: float) -> DataFrame:
+    """Pairs at ``threshold`` of the texts of each block and the vectors of its ``index``: batch_id, block, term, idf, held.
+
+    A text may have a list ``wanted`` of the only vectors to compare it with.
+    """
+    texts = blocks.where(F.size("terms") > 0).select(F.col("batch_id").alias("in_batch"), F.col("block").alias("in_block"), F.col(text_key).alias("text"), "terms", *[c for c in blocks.columns if c == "wanted"])
     names, least = ["batch_id", vector_key, text_key, "cosine_score"], threshold - SCORE_SLACK
 
     def score(index: pa.Table, texts: pa.Table) -> pa.Table:
-        place, vector, cosine = score_texts(index, texts, least)
+        place, vector, cosine = score_texts(index, texts, least) if len(texts) else found_pairs(iter(()))
         if "wanted" in texts.column_names:
             of, asked = flat(texts["wanted"])
             keys, at = np.unique(np.concatenate([vector, asked.to_numpy()]), return_inverse=True)

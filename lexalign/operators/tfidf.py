@@ -77,12 +77,15 @@ def term_blocks(texts: DataFrame, block: Column, key: str, text: str) -> DataFra
     """``batch_id, block, key, terms``: term lists of lowercased texts, each block in one partition.
 
     Terms are counted and scored inside a block, so the many rows of single terms are never written.
+    The texts are moved, not their lists of terms, which take three times the room.  The filter makes
+    all readers of the blocks ask for the same rows, so that Spark moves them once.
     """
     return (
-        texts.select("batch_id", block.alias("block"), key, extract_terms(text).alias("terms"))
+        texts.select("batch_id", block.alias("block"), key, F.col(text).alias("content"))
+        .where(F.col("batch_id").isNotNull() & F.col("block").isNotNull())
         .repartition("batch_id", "block")
         .groupBy("batch_id", "block", key)
-        .agg(F.flatten(F.collect_list("terms")).alias("terms"))
+        .agg(F.flatten(F.collect_list(extract_terms("content"))).alias("terms"))
     )
 
 
@@ -238,6 +241,19 @@ def full_document_frequencies(fit: TfidfFit) -> DataFrame:
     return in_sentences.unionByName(phrase_only)
 
 
+def phrase_term_idf(fit: TfidfFit) -> DataFrame:
+    """``batch_id, term, idf`` of every phrase term in every batch corpus, in its sentences or not."""
+    last = last_batch_id(fit)
+    batches = F.sequence(F.lit(0).cast("bigint"), F.lit(-1 if last is None else last).cast("bigint"), F.lit(1).cast("bigint"))
+    every = fit.phrase_df.where(F.lit(last is not None)).select(F.explode(batches).alias("batch_id"), "term", "pdf")
+    held = fit.term_stats.where("pdf > 0").select("batch_id", "term", "sdf")
+    return (
+        every.join(held, ["batch_id", "term"], "left")
+        .join(fit.batch_sizes.select("batch_id", "n"), "batch_id")
+        .select("batch_id", "term", idf_expr(F.col("n"), F.coalesce("sdf", F.lit(0)) + F.col("pdf")).alias("idf"))
+    )
+
+
 def full_phrase_weights(fit: TfidfFit) -> DataFrame:
     """Every phrase's whole vector in every batch: ``batch_id, phrase_row, term, weight``."""
     dfs = full_document_frequencies(fit)

@@ -55,3 +55,13 @@ def test_pairs_are_added_up_in_blocks_and_complete(spark, threshold):
     some = set(list(wanted)[::3])
     asked = spark.createDataFrame([*some, (99, 0)], "phrase_row long, sentence_ord long")
     assert {(r["phrase_row"], r["sentence_ord"]) for r in scored_pairs(run, threshold, asked).collect()} == some
+
+
+def test_texts_are_moved_once_and_weights_never(spark):
+    reports = spark.createDataFrame([(i, str(i), f"{w} gamma") for i, w in enumerate(WORDS)], "export_pos long, report_oid string, text string")
+    labelled = spark.createDataFrame([(0, "T1", "alpha gamma")], "phrase_row long, label_tec string, sentence string")
+    pairs = scored_pairs(prepare_run(reports, labelled, batch_size=3), 0.7)
+    assert [r["sentence_ord"] for r in pairs.collect()] == [0]
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    assert len([step for step in plan if "AS content#" in step]) == 1
+    assert not any("Window" in step for step in plan)
