@@ -54,7 +54,8 @@ def learn_abbreviations(reports: DataFrame, key: str, text: str = "text") -> Dat
     tokens = F.split(F.btrim("piece", F.lit(WHITESPACE)), r"\s+")
     pieces = possible_sentences(reports, key, text).select(key, "piece_no", "word", tokens.alias("tokens"))
     before = F.lag("word").over(Window.partitionBy(key).orderBy("piece_no"))
-    opening = pieces.select(before.alias("word"), _core(F.element_at("tokens", 1)).alias("next")).where("word is not null")
+    firsts = pieces.select(key, "piece_no", "word", _core(F.element_at("tokens", 1)).alias("next"))
+    opening = firsts.select(before.alias("word"), "next").where("word is not null")
     pairs = reliable_checkpoint(opening.groupBy("word", "next").agg(F.count("*").alias("n")))
     inner = pieces.select(F.explode(F.slice("tokens", 2, F.size("tokens"))).alias("token"))
     free = F.count(F.when(_before_stop(F.col("token")) == "", 1)).alias("free")
