@@ -337,7 +337,9 @@ def start_matching(
     spark: SparkSession, source: str, phrases: DataFrame, checkpoint: str, out: str, max_files: int | None = None
 ) -> StreamingQuery:
     """Match phrases against documents as the change feed inserts or rewrites them."""
-    stream = read_changes_stream(spark, source, max_files).dropDuplicates(["change_id"])
+    # A micro-batch has all columns of the stream, so only those that the match reads are moved.
+    events = read_changes_stream(spark, source, max_files).select("change_id", "event_time", "op", "report_oid", "text")
+    stream = events.dropDuplicates(["change_id"])
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(match_batch(phrases, out))

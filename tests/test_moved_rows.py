@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from lexalign.operators import sentences
+from lexalign.streaming import change_feed
 
 
 def test_report_texts_are_numbered_without_broadcasting_them(spark, monkeypatch):
@@ -11,3 +12,11 @@ def test_report_texts_are_numbered_without_broadcasting_them(spark, monkeypatch)
     numbered = sentences.segment_reports(reports)
     assert "ShuffledHashJoin [export_pos" in numbered._jdf.queryExecution().executedPlan().toString()
     assert sorted((r["sentence_ord"], r["sentence"]) for r in numbered.collect()) == [(0, "one."), (1, "two words."), (2, "three more words.")]
+
+
+def test_stream_match_moves_only_the_columns_it_reads(spark, monkeypatch, tmp_path):
+    schema, seen = spark.createDataFrame([], change_feed.CHANGE_SCHEMA).schema, []
+    spark.createDataFrame([(None,) * len(schema)], schema).write.parquet(f"{tmp_path}/changes")
+    monkeypatch.setattr(change_feed, "match_batch", lambda phrases, out: lambda batch, number: seen.append((batch.count(), sorted(batch.columns))))
+    change_feed.run_to_end(change_feed.start_matching(spark, f"{tmp_path}/changes", None, f"{tmp_path}/checkpoint", f"{tmp_path}/out"))
+    assert seen == [(1, ["change_id", "event_time", "op", "report_oid", "text"])]
