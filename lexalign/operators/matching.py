@@ -10,7 +10,7 @@ sentence, up to ``num_surrounding`` neighbouring sentences each side and the sen
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from lexalign.operators.products import counted_text_join
 from lexalign.operators.sentences import (
     assign_batches,
-    neighbour_text,
     require_columns,
     segment_reports,
+    with_neighbours,
 )
 from lexalign.operators.tfidf import TfidfFit, fit_tfidf, phrase_term_idf
 from lexalign.session import reliable_checkpoint
@@ -117,11 +117,12 @@ def scored_pairs(run: MatchRun, threshold: float, wanted: DataFrame | None = Non
 
 def label_pairs(run: MatchRun, pairs: DataFrame) -> DataFrame:
     """Attach label, phrase, sentence, report id, rank and keys to scored pairs."""
+    return _labelled(run, pairs.select("phrase_row", "sentence_ord", "cosine_score").join(run.sentences, "sentence_ord"))
+
+
+def _labelled(run: MatchRun, found: DataFrame) -> DataFrame:
     labels = run.phrases.select("phrase_row", "label_tec", F.col("sentence").alias("original_phrase"))
-    sentences = run.sentences.withColumnRenamed("sentence", "matching_report_sentence")
-    return (
-        pairs.select("phrase_row", "sentence_ord", "cosine_score").join(sentences, "sentence_ord").join(labels, "phrase_row")
-    )
+    return found.withColumnRenamed("sentence", "matching_report_sentence").join(labels, "phrase_row")
 
 
 def assemble_matches(
@@ -130,15 +131,15 @@ def assemble_matches(
     num_surrounding: int,
     context_scope: str,
     with_keys: bool,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """``label_pairs`` with the sentences around each match."""
+    """``label_pairs`` with the sentences around each match; columns ``keep`` of ``pairs`` stay."""
     scope = context_scope
     if scope == "batch" and run.batch_size is None:
         scope = "corpus"
-    targets = pairs.select("sentence_ord").distinct()
-    context = neighbour_text(targets, run.sentences, num_surrounding, scope)
+    found = with_neighbours(pairs.select("phrase_row", "sentence_ord", "cosine_score", *keep), run.sentences, num_surrounding, scope)
     cols = MATCH_COLUMNS + (KEY_COLUMNS if with_keys else [])
-    return label_pairs(run, pairs).join(context, "sentence_ord").select(*cols)
+    return _labelled(run, found).select(*cols, *keep)
 
 
 def match_phrases(
