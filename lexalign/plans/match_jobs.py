@@ -139,9 +139,11 @@ def match_phrases_by_phrase_set(spark: SparkSession, data_dir: str) -> DataFrame
 
 def order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batched matches numbered in write order: batch, then phrase, then rank."""
-    m = keyed_matches(spark, data_dir)
-    numbered = with_row_ordinal(m, ["batch_id", "phrase_row", "rank"], "_ord")
-    return numbered.select((F.col("_ord") + 1).alias("out_pos"), *MATCH_COLUMNS)
+    run = batched_run(spark, data_dir)
+    # Numbered before any text is attached; in a batch, ranks follow the order of the sentences.
+    numbered = with_row_ordinal(score_pairs(run, THRESHOLD), ["batch_id", "phrase_row", "sentence_ord"], "_ord")
+    pairs = numbered.withColumn("out_pos", F.col("_ord") + 1)
+    return assemble_matches(run, pairs, CONTEXT_WIDTH, "batch", False, ["out_pos"]).select("out_pos", *MATCH_COLUMNS)
 
 
 def matches_per_label(spark: SparkSession, data_dir: str) -> DataFrame:

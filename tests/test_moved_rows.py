@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from lexalign.operators import sentences
+from lexalign.plans import match_jobs
 from lexalign.streaming import change_feed
 
 
@@ -20,3 +21,10 @@ def test_stream_match_moves_only_the_columns_it_reads(spark, monkeypatch, tmp_pa
     monkeypatch.setattr(change_feed, "match_batch", lambda phrases, out: lambda batch, number: seen.append((batch.count(), sorted(batch.columns))))
     change_feed.run_to_end(change_feed.start_matching(spark, f"{tmp_path}/changes", None, f"{tmp_path}/checkpoint", f"{tmp_path}/out"))
     assert seen == [(1, ["change_id", "event_time", "op", "report_oid", "text"])]
+
+
+def test_matches_are_numbered_without_their_texts(spark, small, monkeypatch):
+    seen, number = [], match_jobs.with_row_ordinal
+    monkeypatch.setattr(match_jobs, "with_row_ordinal", lambda df, *rest: seen.append(df.columns) or number(df, *rest))
+    match_jobs.order_matches(spark, small)
+    assert seen == [["batch_id", "phrase_row", "sentence_ord", "cosine_score"]]
