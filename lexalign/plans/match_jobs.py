@@ -7,6 +7,8 @@ unless a job says otherwise.
 from __future__ import annotations
 
 import re
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from lexalign.operators.matching import (
     assemble_matches,
     label_pairs,
     match_phrases,
+    prepare_phrases,
     prepare_run,
     score_pairs,
     scored_pairs,
@@ -111,30 +114,18 @@ def match_phrases_by_phrase_set(spark: SparkSession, data_dir: str) -> DataFrame
     numbered = segment_reports(reports)
     # The phrase sets are a handful of labels; each gets its own distributed run.
     sets = sorted(r[0] for r in phrases.select("phrase_set").distinct().collect() if r[0] is not None)
-    parts = []
-    for name in sets:
-        run = prepare_run(
-            reports,
-            phrases.where(F.col("phrase_set") == name),
-            batch_size=BATCH_SIZE,
-            numbered=numbered,
-        )
-        parts.append(
-            assemble_matches(run, score_pairs(run, THRESHOLD), CONTEXT_WIDTH, "batch", True)
-            .withColumn("phrase_set", F.lit(name))
-            .select(*MATCH_COLUMNS, "phrase_set", "phrase_row", "sentence_ord")
-        )
-    if not parts:
-        # No phrase set: the same columns, no rows.
-        run = prepare_run(reports, phrases.where(F.lit(False)), batch_size=BATCH_SIZE, numbered=numbered)
-        empty = assemble_matches(run, score_pairs(run, THRESHOLD), CONTEXT_WIDTH, "batch", True)
-        return empty.withColumn("phrase_set", F.lit(None).cast("string")).select(
-            *MATCH_COLUMNS, "phrase_set", "phrase_row", "sentence_ord"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # Without any set there are the same columns, but no rows.
+    runs = {
+        name: prepare_run(reports, phrases.where(F.col("phrase_set") == F.lit(name)), batch_size=BATCH_SIZE, numbered=numbered)
+        for name in sets or [None]
+    }
+    found = [scored_pairs(run, THRESHOLD).withColumn("phrase_set", F.lit(name).cast("string")) for name, run in runs.items()]
+    # The sentences are the same for all sets, so they are looked up once for the pairs of all.
+    every = replace(next(iter(runs.values())), phrases=prepare_phrases(phrases))
+    pairs = reliable_checkpoint(reduce(DataFrame.unionByName, found))
+    return assemble_matches(every, pairs, CONTEXT_WIDTH, "batch", True, ["phrase_set"]).select(
+        *MATCH_COLUMNS, "phrase_set", "phrase_row", "sentence_ord"
+    )
 
 
 def order_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,3 +28,10 @@ def test_matches_are_numbered_without_their_texts(spark, small, monkeypatch):
     monkeypatch.setattr(match_jobs, "with_row_ordinal", lambda df, *rest: seen.append(df.columns) or number(df, *rest))
     match_jobs.order_matches(spark, small)
     assert seen == [["batch_id", "phrase_row", "sentence_ord", "cosine_score"]]
+
+
+def test_matches_of_all_phrase_sets_get_their_texts_together(spark, small, monkeypatch):
+    calls, assemble = [], match_jobs.assemble_matches
+    monkeypatch.setattr(match_jobs, "assemble_matches", lambda *args: calls.append(1) or assemble(*args))
+    match_jobs.match_phrases_by_phrase_set(spark, small)
+    assert calls == [1]
