@@ -207,7 +207,8 @@ def evidence_passages(spark: SparkSession, data_dir: str, width: int = 2) -> Dat
     in_order = Window.partitionBy("export_pos").orderBy("position")
     apart = F.col("position") - F.lag("position").over(in_order) > 2 * width + 1
     passage = F.sum(F.when(apart, 1).otherwise(0)).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
-    last = run.sentences.groupBy("export_pos").agg(F.max("position").alias("last"))
+    in_report = F.array_sort(F.collect_list(F.struct("position", "sentence")))
+    texts = run.sentences.groupBy("export_pos").agg(in_report.alias("texts"))
     passages = (
         found.withColumn("passage", passage)
         .groupBy("export_pos", "passage")
@@ -220,13 +221,10 @@ def evidence_passages(spark: SparkSession, data_dir: str, width: int = 2) -> Dat
             F.array_sort(F.collect_set(clean_label("label_tec"))).alias("labels"),
             F.max("cosine_score").alias("max_score"),
         )
-        .join(last, "export_pos")
-        .withColumn("last_position", F.least("end", "last"))
-    )
-    places = passages.select("export_pos", "first_position", F.explode(F.sequence("first_position", "last_position")).alias("position"))
-    texts = places.join(run.sentences.select("export_pos", "position", "sentence"), ["export_pos", "position"]).groupBy("export_pos", "first_position")
-    parts = F.array_sort(F.collect_list(F.struct("position", "sentence")))
-    joined = texts.agg(F.array_join(F.transform(parts, lambda p: p["sentence"]), " ").alias("passage"))
-    return passages.drop("passage").join(joined, ["export_pos", "first_position"]).select(
+        .join(texts, "export_pos")
+        .withColumn("last_position", F.least("end", F.size("texts") - 1))
+    )
+    inside = F.slice("texts", F.col("first_position") + 1, F.col("last_position") - F.col("first_position") + 1)
+    return passages.withColumn("passage", F.array_join(F.transform(inside, lambda p: p["sentence"]), " ")).select(
         "export_pos", "first_position", "last_position", "report_id", "passage", "n_matches", "n_sentences", "labels", "max_score"
     )

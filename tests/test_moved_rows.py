@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from lexalign.operators import sentences
-from lexalign.plans import match_jobs
+from lexalign.plans import match_jobs, review_jobs
 from lexalign.streaming import change_feed
 
 
@@ -35,3 +35,8 @@ def test_matches_of_all_phrase_sets_get_their_texts_together(spark, small, monke
     monkeypatch.setattr(match_jobs, "assemble_matches", lambda *args: calls.append(1) or assemble(*args))
     match_jobs.match_phrases_by_phrase_set(spark, small)
     assert calls == [1]
+
+
+def test_passages_are_cut_from_their_reports(spark, small):
+    plan = review_jobs.evidence_passages(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "first_position" in line]
