@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,10 +127,10 @@ def publisher_technique_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for export_pos, text, lengths in zip(batch["export_pos"], batch["text"], batch["lengths"], strict=True):
+        for export_pos, text, lengths, wanted in zip(batch["export_pos"], batch["text"], batch["lengths"], batch["wanted"], strict=True):
             places = pd.DataFrame(sentence_places(text, lengths), columns=["start_char", "end_char"])
             places["original_sentence"] = [text[a:b] for a, b in places.itertuples(index=False)]
-            yield places.assign(export_pos=export_pos, position=range(len(places)))
+            yield places.assign(export_pos=export_pos, position=range(len(places))).iloc[np.sort(wanted)]
 
 
 def locate_matches_in_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +145,9 @@ def locate_matches_in_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     places = (
         tables.reports(spark, data_dir)
-        .join(matched, "export_pos", "left_semi")
-        .select("export_pos", "text", F.transform(segment_text("text"), F.char_length).alias("lengths"))
+        .select("export_pos", "text")
+        .join(matched.groupBy("export_pos").agg(F.collect_set("position").alias("wanted")), "export_pos")
+        .select("export_pos", "text", F.transform(segment_text("text"), F.char_length).alias("lengths"), "wanted")
         .mapInPandas(_places, "export_pos long, position long, start_char long, end_char long, original_sentence string")
     )
     return matched.join(places, ["export_pos", "position"]).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 from lexalign.operators import sentences
 from lexalign.plans import match_jobs, review_jobs
 from lexalign.streaming import change_feed
@@ -40,3 +42,9 @@ def test_matches_of_all_phrase_sets_get_their_texts_together(spark, small, monke
 def test_passages_are_cut_from_their_reports(spark, small):
     plan = review_jobs.evidence_passages(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "first_position" in line]
+
+
+def test_only_matched_sentences_are_located():
+    batch = pd.DataFrame({"export_pos": [4], "text": ["One. Two. Three."], "lengths": [[4, 4, 6]], "wanted": [[2, 0]]})
+    found = pd.concat(review_jobs._places(iter([batch])))
+    assert found[["position", "original_sentence"]].values.tolist() == [[0, "One."], [2, "Three."]]
