@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 
-from lexalign.operators import sentences
+from lexalign.operators import resumable, sentences
 from lexalign.plans import match_jobs, review_jobs
 from lexalign.streaming import change_feed
 
@@ -48,3 +48,10 @@ def test_only_matched_sentences_are_located():
     batch = pd.DataFrame({"export_pos": [4], "text": ["One. Two. Three."], "lengths": [[4, 4, 6]], "wanted": [[2, 0]]})
     found = pd.concat(review_jobs._places(iter([batch])))
     assert found[["position", "original_sentence"]].values.tolist() == [[0, "One."], [2, "Three."]]
+
+
+def test_resumed_matches_store_sentences_by_column(spark, small, monkeypatch, tmp_path):
+    seen, store = [], resumable.reliable_checkpoint
+    monkeypatch.setattr(resumable, "reliable_checkpoint", lambda df: seen.append(df.columns) or store(df))
+    resumable.continue_matches(match_jobs.tables.reports(spark, small), match_jobs.tables.phrases(spark, small), str(tmp_path))
+    assert seen == [["batch_id"]]
