Match stability scores again only the pairs that one order missed

Symptom: match_stability_across_runs shuffled 921 MB for a report table of 15 MB (12,000 reports).
Evidence: all matched pairs were scored a second time in both orders, and for that the term lists of all sentences were moved by sentence number, twice an order; with 12,000 reports these were 403 of 921 MB shuffled.
Fix: scores of the first search are kept, so only pairs that matched in one order alone are scored in the other; their sentences are picked out as texts, before they become lists of terms.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4338 -> 2576 s, shuffle 10.70 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.54 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 20759 -> 13688 s, shuffle 66.68 -> 36.88 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 9.18 GB, longest task 74 -> 49 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 3400 -> 3100 s, shuffle 10.66 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.54 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -23,7 +23,7 @@ from lexalign.operators.sentences import (
     segment_reports,
     with_neighbours,
 )
-from lexalign.operators.tfidf import TfidfFit, fit_tfidf, phrase_term_idf
+from lexalign.operators.tfidf import TfidfFit, fit_tfidf, phrase_term_idf, sentence_blocks
 from lexalign.session import reliable_checkpoint
 
 MATCH_COLUMNS = [
@@ -110,9 +110,12 @@ def scored_pairs(run: MatchRun, threshold: float, wanted: DataFrame | None = Non
 
     ``wanted`` (``phrase_row, sentence_ord``) leaves only these pairs.
     """
-    fit = run.fit
+    fit, blocks = run.fit, run.fit.sentence_blocks
+    if wanted is not None:
+        # Texts are filtered before they become lists of terms, which take more room when they are moved.
+        blocks = sentence_blocks(run.sentences.join(wanted, "sentence_ord", "left_semi"))
     others = fit.term_stats.where("pdf = 0")
-    return counted_text_join(fit.sentence_blocks, others, fit.phrase_terms, phrase_term_idf(fit), "phrase_row", "sentence_ord", threshold, wanted)
+    return counted_text_join(blocks, others, fit.phrase_terms, phrase_term_idf(fit), "phrase_row", "sentence_ord", threshold, wanted)
 
 
 def label_pairs(run: MatchRun, pairs: DataFrame) -> DataFrame:

@@ -89,13 +89,17 @@ def term_blocks(texts: DataFrame, block: Column, key: str, text: str) -> DataFra
     )
 
 
+def sentence_blocks(sentences: DataFrame) -> DataFrame:
+    return term_blocks(sentences, F.floor(F.col("sentence_ord") / BLOCK), "sentence_ord", "sentence")
+
+
 def fit_tfidf(sentences: DataFrame, phrases: DataFrame) -> TfidfFit:
     """Fit TF-IDF for every batch corpus.
 
     ``sentences``: batch_id, sentence_ord, sentence (already lowercased).
     ``phrases``: phrase_row, sentence (lowercased, non-null; repeats are separate rows).
     """
-    blocks = term_blocks(sentences, F.floor(F.col("sentence_ord") / BLOCK), "sentence_ord", "sentence")
+    blocks = sentence_blocks(sentences)
     stf = (
         blocks.select("batch_id", "block", "sentence_ord", F.explode("terms").alias("term"))
         .groupBy("batch_id", "block", "sentence_ord", "term")

@@ -155,11 +155,12 @@ def locate_matches_in_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _pair_scores(run: MatchRun, places: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
-    """The cosine of ``pairs`` (``phrase_row, export_pos, position``) in a run, as column ``name``."""
-    asked = pairs.join(places, ["export_pos", "position"])
-    scores = scored_pairs(run, 0.0, asked.select("phrase_row", "sentence_ord"))
-    return scores.join(places.drop("batch_id"), "sentence_ord").select("phrase_row", "export_pos", "position", F.col("cosine_score").alias(name))
+def _score_missing(run: MatchRun, places: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """The ``pairs`` (``phrase_row, export_pos, position``) whose column ``name`` is null, with their cosine in a run there."""
+    key = ["phrase_row", "sentence_ord"]
+    asked = reliable_checkpoint(pairs.where(F.col(name).isNull()).drop(name).join(places, ["export_pos", "position"]))
+    scores = scored_pairs(run, 0.0, asked.select(*key)).select(*key, F.col("cosine_score").alias(name))
+    return asked.join(scores, key).select(*pairs.columns)
 
 
 def match_stability_across_runs(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -174,21 +175,26 @@ def match_stability_across_runs(spark: SparkSession, data_dir: str, batch_size:
     )
     exported = prepare_run(reports, phrases, batch_size=batch_size)
     published = prepare_run(reports.join(order, "export_pos"), phrases, report_order="read_pos", batch_size=batch_size)
-    place = ["export_pos", "position", "sentence_ord", "batch_id"]
+    place = ["export_pos", "position", "sentence_ord"]
     exported_places = exported.sentences.select(*place)
     published_places = published.sentences.withColumnRenamed("export_pos", "read_pos").join(order, "read_pos").select(*place)
+    runs = {"score_export": (exported, exported_places), "score_published": (published, published_places)}
 
     key = ["phrase_row", "export_pos", "position"]
     found = [
-        score_pairs(run, THRESHOLD).join(places.drop("batch_id"), "sentence_ord").select(*key)
-        for run, places in [(exported, exported_places), (published, published_places)]
+        score_pairs(run, THRESHOLD).join(places, "sentence_ord").select(*key, F.col("cosine_score").alias(name))
+        for name, (run, places) in runs.items()
     ]
-    pairs = reliable_checkpoint(found[0].union(found[1]).distinct())
+    # Most pairs match in both runs and have both scores here; only the others are scored again.
+    pairs = reliable_checkpoint(
+        found[0].unionByName(found[1], allowMissingColumns=True).groupBy(*key).agg(*[F.max(name).alias(name) for name in runs])
+    )
+    whole = pairs.where(" and ".join(f"{name} is not null" for name in runs))
+    for name, (run, places) in runs.items():
+        whole = whole.unionByName(_score_missing(run, places, pairs, name))
     cut = F.lit(THRESHOLD - SCORE_SLACK)
     return (
-        pairs.join(_pair_scores(exported, exported_places, pairs, "score_export"), key)
-        .join(_pair_scores(published, published_places, pairs, "score_published"), key)
-        .join(phrases.select("phrase_row", "label_tec"), "phrase_row")
+        whole.join(phrases.select("phrase_row", "label_tec"), "phrase_row")
         .join(reports.select("export_pos", F.col("report_oid").alias("report_id")), "export_pos")
         .select(
             *key,
