@@ -6,7 +6,7 @@ import pandas as pd
 
 from lexalign.operators import resumable, sentences
 from lexalign.operators.matching import match_phrases
-from lexalign.plans import match_jobs, review_jobs
+from lexalign.plans import io_jobs, match_jobs, review_jobs
 from lexalign.streaming import change_feed
 
 
@@ -97,3 +97,17 @@ def test_stability_of_rows_with_nulls_and_repeats(spark, tmp_path):
     want = sorted((m.phrase_row, read[m.export_pos], round(m.cosine_score, 7)) for m in published)
     assert want == sorted((r.phrase_row, r.export_pos, round(r.score_published, 7)) for r in both if r.matched_published)
     assert {(r.report_id, r.label_tec) for r in both if r.export_pos == 4} <= {(None, None), (None, "T1")}
+
+
+def test_exported_fields_are_rendered_after_reports_are_moved(spark, monkeypatch, tmp_path):
+    written, writer = [], io_jobs.sink.csv_writer
+    monkeypatch.setattr(io_jobs.sink, "csv_writer", lambda df, *rest: written.append(df) or writer(df, *rest))
+    rows = [(2, None, None, None, [], None, None), (0, "a", "One\nline\r\\", ["x", None], None, ["d"], "u|v"), (1, "a", "", [], [], [], "")]
+    schema = "export_pos long, report_oid string, text string, hashes array<string>, ip_addrs array<string>, domains array<string>, url string"
+    io_jobs.export_reports(spark.createDataFrame(rows, schema), f"{tmp_path}/reports")
+    rendered, _, moved = written[0]._jdf.queryExecution().executedPlan().toString().partition("Exchange rangepartitioning")
+    assert "array_join" in rendered and moved and "array_join" not in moved
+    back = io_jobs.scan_reports_csv(spark, f"{tmp_path}/reports").orderBy("file_pos").collect()
+    assert [tuple(r) for r in back] == [
+        (0, "a", "One line\r\\\\", "['x', None]", "[]", "['d']", "u|v"), (1, "a", None, "[]", "[]", "[]", None), (2, None, None, "[]", "[]", "[]", None),
+    ]
